@@ -172,11 +172,11 @@ fm_parsed AS (
 fm_ts AS (
   SELECT *,
     CASE WHEN p.y <> '' AND p.y <> '0000' AND try_strptime(p.y || '-' || p.mo || '-' || p.d, '%Y-%m-%d') IS NOT NULL
-          AND COALESCE(NULLIF(p.h, '')::INT, 0) < 24 AND COALESCE(NULLIF(p.mi, '')::INT, 0) < 60 AND COALESCE(NULLIF(p.s, '')::INT, 0) < 60
-         THEN make_timestamp(p.y::INT, p.mo::INT, p.d::INT, COALESCE(NULLIF(p.h, '')::INT, 0), COALESCE(NULLIF(p.mi, '')::INT, 0),
-                             COALESCE(NULLIF(p.s, '')::INT, 0)::DOUBLE)
+          AND COALESCE(TRY_CAST(NULLIF(p.h, '') AS INT), 0) < 24 AND COALESCE(TRY_CAST(NULLIF(p.mi, '') AS INT), 0) < 60 AND COALESCE(TRY_CAST(NULLIF(p.s, '') AS INT), 0) < 60
+         THEN make_timestamp(TRY_CAST(p.y AS INT), TRY_CAST(p.mo AS INT), TRY_CAST(p.d AS INT), COALESCE(TRY_CAST(NULLIF(p.h, '') AS INT), 0), COALESCE(TRY_CAST(NULLIF(p.mi, '') AS INT), 0),
+                             COALESCE(TRY_CAST(NULLIF(p.s, '') AS INT), 0)::DOUBLE)
               - to_minutes(CASE WHEN p.z IN ('', 'Z') THEN 0
-                                ELSE (CASE WHEN left(p.z, 1) = '-' THEN -1 ELSE 1 END) * (substr(p.z, 2, 2)::INT * 60 + substr(p.z, 5, 2)::INT) END)
+                                ELSE (CASE WHEN left(p.z, 1) = '-' THEN -1 ELSE 1 END) * (TRY_CAST(substr(p.z, 2, 2) AS INT) * 60 + TRY_CAST(substr(p.z, 5, 2) AS INT)) END)
     END AS series_ts
   FROM fm_parsed
 ),
@@ -200,7 +200,9 @@ stage_rules(k, pat) AS (
 cand_walk AS (
   SELECT * FROM (
     WITH RECURSIVE walk(label, k, base, cands) AS (
-      SELECT label, 0, label, [label] FROM (SELECT DISTINCT label FROM fm WHERE label IS NOT NULL)
+      SELECT label, 0, label, [label] FROM (
+        SELECT DISTINCT NULLIF(regexp_replace(replace(tournament, '_', ' '), '^{ws}+|{ws}+$', '', 'g'), '') AS label
+        FROM raw_matches WHERE NULLIF(regexp_replace(replace(tournament, '_', ' '), '^{ws}+|{ws}+$', '', 'g'), '') IS NOT NULL)
       UNION ALL
       SELECT label, k, base,
         CASE WHEN p2 IS NOT NULL AND p2 <> '' AND NOT list_contains(c2, p2) THEN list_append(c2, p2) ELSE c2 END
