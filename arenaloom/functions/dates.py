@@ -12,8 +12,8 @@ DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # ISO date-time: date, optionally ' ' or 'T' + HH:mm[:ss], optionally 'Z' or +hh:mm / -hh:mm.
 INSTANT_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 
@@ -32,35 +32,29 @@ def parse_instant(c: Column | str) -> Column:
     """Parse ISO date-time text to a UTC TIMESTAMP_NTZ.
 
     A value without a zone is UTC; 'Z' and numeric offsets are converted to UTC.
-    Compact forms, words, year 0, '' and NULL give NULL.
+    Compact forms, words, year 0, impossible dates or times, '' and NULL give NULL.
+    The shape is checked with one regex; the fields then sit at fixed positions.
     """
     c = col_(c)
+    has_time = F.length(c) > 10
+    has_sec = has_time & (F.substring(c, 17, 1) == ":")
+    zone = F.when(has_sec, F.substring(c, 20, 6)).when(has_time, F.substring(c, 17, 6)).otherwise(F.lit(""))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, INSTANT_PATTERN, i)
+    def field(pos: int, present: Column | None = None) -> Column:
+        v = F.substring(c, pos, 2).cast("int")
+        return v if present is None else F.when(present, v).otherwise(F.lit(0))
 
-    def num(i: int, default: int = 0) -> Column:
-        p = part(i)
-        return F.when(p == "", F.lit(default)).otherwise(p.cast("int"))
-
-    zone = part(7)
-    offset_min = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .otherwise(
-            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-        )
+    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
+        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
     )
+    hour = field(12, has_time)
+    minute = field(15, has_time)
+    second = field(18, has_sec)
     local = F.try_make_timestamp_ntz(
-        num(1), num(2), num(3), num(4), num(5), num(6).cast("decimal(16,6)")
-    )
-    ok = (
-        c.rlike(INSTANT_PATTERN)
-        & (part(1) != "0000")
-        & (num(4) < 24)
-        & (num(6) < 60)
-        & (F.abs(offset_min) < 24 * 60)
+        F.substring(c, 1, 4).cast("int"), field(6), field(9), hour, minute, second.cast("decimal(16,6)")
     )
+    ok = c.rlike(INSTANT_PATTERN) & (F.substring(c, 1, 4) != "0000") & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, F.timestamp_add("MINUTE", -offset_min, local))
 
 

@@ -25,9 +25,20 @@ from arenaloom.functions.text import clean_name, strip
 from arenaloom.operators.filters import finished_matches
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda over one Column).
+
+    Inside higher-order functions Spark does not share repeated subexpressions, so a
+    value used several times is bound through a one-element ``transform`` instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _add_if_new(cands: Column, name: Column) -> Column:
-    keep = name.isNotNull() & (name != "") & ~F.array_contains(cands, name)
-    return F.when(keep, F.array_append(cands, name)).otherwise(cands)
+    return _let(
+        name,
+        lambda n: F.when(n.isNotNull() & (n != "") & ~F.array_contains(cands, n), F.array_append(cands, n)).otherwise(cands),
+    )
 
 
 def name_candidates(label: Column, patterns: list[str] | None = None) -> Column:
@@ -36,27 +47,41 @@ def name_candidates(label: Column, patterns: list[str] | None = None) -> Column:
     Rank 0 is the label itself and the first base.  Each suffix rule is applied once, in
     order, ignoring case; a rule that leaves non-empty text makes that text the new base
     and a candidate.  After every rule the base's stripped text before its first ':' and
-    before its first ' - ' are added.  Empties and repeats are skipped.  Built as one
-    ``aggregate`` over the rule list, so the expression grows linearly with the rules.
+    before its first ' - ' are added.  Empties and repeats are skipped.
+
+    Built as one ``aggregate`` over the rule numbers, so the expression grows linearly
+    with the rules; inside it a CASE picks the rule's regex (every pattern a literal,
+    compiled once per task) and each intermediate value is bound once.
     """
     patterns = settings.STAGE_SUFFIX_PATTERNS if patterns is None else patterns
-    rules = F.array(*[F.lit("(?iU)" + p) for p in patterns])
+    rule_ids = F.array(*[F.lit(i) for i in range(len(patterns))])
     start = F.struct(label.alias("base"), F.array(label).alias("cands"))
 
     def step(acc: Column, rule: Column) -> Column:
-        base = acc["base"]
-        cut = strip(F.regexp_replace(base, rule, F.lit("")))
-        changed = (cut != base) & (cut != "")
-        new_base = F.when(changed, cut).otherwise(base)
-        cands = F.when(changed, _add_if_new(acc["cands"], cut)).otherwise(acc["cands"])
-        before_colon = F.when(new_base.contains(":"), strip(F.substring_index(new_base, ":", 1)))
-        cands = _add_if_new(cands, before_colon)
-        before_dash = F.when(new_base.contains(" - "), strip(F.substring_index(new_base, " - ", 1)))
-        cands = _add_if_new(cands, before_dash)
-        return F.struct(new_base.alias("base"), cands.alias("cands"))
+        replaced = None
+        for i, p in enumerate(patterns):
+            r = F.regexp_replace(acc["base"], F.lit("(?iU)" + p), F.lit(""))
+            replaced = F.when(rule == i, r) if replaced is None else replaced.when(rule == i, r)
+
+        def after_cut(cut: Column) -> Column:
+            changed = (cut != acc["base"]) & (cut != "")
+            state = F.struct(
+                F.when(changed, cut).otherwise(acc["base"]).alias("base"),
+                F.when(changed, _add_if_new(acc["cands"], cut)).otherwise(acc["cands"]).alias("cands"),
+            )
+            return _let(state, add_prefixes)
+
+        def add_prefixes(st: Column) -> Column:
+            base = st["base"]
+            before_colon = F.when(base.contains(":"), strip(F.substring_index(base, ":", 1)))
+            before_dash = F.when(base.contains(" - "), strip(F.substring_index(base, " - ", 1)))
+            cands = _let(_add_if_new(st["cands"], before_colon), lambda c: _add_if_new(c, before_dash))
+            return F.struct(base.alias("base"), cands.alias("cands"))
+
+        return _let(strip(replaced), after_cut)
 
     return F.when(
-        label.isNotNull() & (label != ""), F.aggregate(rules, start, step)["cands"]
+        label.isNotNull() & (label != ""), F.aggregate(rule_ids, start, step)["cands"]
     )
 
 
@@ -90,9 +115,11 @@ def resolve_tournament_probes(matches: DataFrame, tournaments: DataFrame) -> Dat
     matched_by, candidate_rank.
     """
     probes = _probes(matches)
-    exploded = probes.select(
-        "*", F.posexplode(name_candidates(F.col("label"))).alias("candidate_rank", "candidate")
+    # Candidates are expanded once per distinct label, then attached to the probes.
+    cands = label_candidates(probes.select(F.col("label").alias("tournament"))).withColumnRenamed(
+        "rank", "candidate_rank"
     )
+    exploded = probes.join(cands, "label", "inner")
     t = tournaments.select(
         "game_id",
         F.col("tournament_name").alias("candidate"),
@@ -214,23 +241,25 @@ SERIES_COLUMNS = [
 ]
 
 
-def normalize_matches(
-    raw_matches: DataFrame,
-    games: DataFrame,
-    teams: DataFrame,
-    tournaments: DataFrame,
-    as_of: _dt.datetime = settings.AS_OF_INSTANT,
+def prepare_matches(
+    raw_matches: DataFrame, games: DataFrame, as_of: _dt.datetime = settings.AS_OF_INSTANT
 ) -> DataFrame:
-    """Validate and resolve each finished match: its series row or the first reject reason.
+    """One pass over the raw match records: finished matches with their UTC time, cleaned
+    label and parsed opponents, scores and best-of.  Everything later joins against this,
+    so it is worth writing once when the records are large."""
+    m = finished_matches(raw_matches, games, as_of).withColumn("label", match_label("tournament"))
+    return opponent_columns(m).select(
+        "src_seq", "match2id", "game_id", "game_order", "fetched_at", "series_ts", "series_day", "label",
+        "tournament", "winner", "walkover", "tier", "opp_is_list", "opp_count", "opp1_is_object",
+        "opp2_is_object", "name_1", "name_2", "team1_series_score", "team2_series_score", "best_of",
+    )
 
-    Checks, in order: missing_id, bad_date, unknown_tournament, bad_opponents (not a
-    list of two or more), unknown_team (a named opponent is not a team of the game),
-    bad_opponents (first two not objects or nameless), bad_best_of.  Columns of rejected
-    rows are NULL except the keys.  The winner is never inferred from the scores.
-    """
-    m = finished_matches(raw_matches, games, as_of)
-    m = resolve_tournament(m, tournaments)
-    m = resolve_opponents(opponent_columns(m), teams)
+
+def validate_matches(prepared: DataFrame, teams: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Resolve prepared matches against teams and tournaments and give each its series row
+    or the first reason it is rejected.  See ``normalize_matches``."""
+    m = resolve_tournament(prepared.drop("label"), tournaments)
+    m = resolve_opponents(m, teams)
     match_id = strip(F.coalesce(F.col("match2id"), F.lit("")))
     named_1 = F.coalesce(F.col("name_1") != "", F.lit(False))
     named_2 = F.coalesce(F.col("name_2") != "", F.lit(False))
@@ -264,6 +293,24 @@ def normalize_matches(
         match_id.alias("match2id"),
         "game_id",
         "game_order",
+        "fetched_at",
         "reject_reason",
         *[F.when(ok, c).alias(k) for k, c in accepted.items()],
     )
+
+
+def normalize_matches(
+    raw_matches: DataFrame,
+    games: DataFrame,
+    teams: DataFrame,
+    tournaments: DataFrame,
+    as_of: _dt.datetime = settings.AS_OF_INSTANT,
+) -> DataFrame:
+    """Validate and resolve each finished match: its series row or the first reject reason.
+
+    Checks, in order: missing_id, bad_date, unknown_tournament, bad_opponents (not a
+    list of two or more), unknown_team (a named opponent is not a team of the game),
+    bad_opponents (first two not objects or nameless), bad_best_of.  Columns of rejected
+    rows are NULL except the keys.  The winner is never inferred from the scores.
+    """
+    return validate_matches(prepare_matches(raw_matches, games, as_of), teams, tournaments)

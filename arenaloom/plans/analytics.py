@@ -178,14 +178,38 @@ def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def team_elo_ratings(series: DataFrame, chunk_days: int = 180, checkpoint_every: int = 4) -> DataFrame:
+def _chunk_bounds(day_counts: list[tuple[int, int]], budget: int) -> list[tuple[int, int]]:
+    """Cut consecutive days into [first, last] chunks holding about ``budget`` series each.
+
+    A day is never split (its series must be rated in order within one task), so a chunk
+    exceeds the budget only when one day alone does.
+    """
+    chunks = []
+    lo = None
+    total = 0
+    for day, n in day_counts:
+        if lo is None:
+            lo = day
+        total += n
+        if total >= budget:
+            chunks.append((lo, day))
+            lo, total = None, 0
+    if lo is not None:
+        chunks.append((lo, day_counts[-1][0]))
+    return chunks
+
+
+def team_elo_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000, checkpoint_every: int = 4) -> DataFrame:
     """Elo ratings of teams from decided series in (series_date, match id) order, per game.
 
     Every team starts at 1500; the winner gains 32 * (1 - expected) and the loser loses
-    as much.  Time is walked in ``chunk_days`` chunks: each chunk's series of a game are
-    processed in one grouped pandas task together with the current ratings of the teams
-    they involve, so a task never holds more than one chunk of one game.  The ratings
-    table between chunks is bounded by the number of teams.
+    as much.  The rating is a strict sequence, so time is walked in chunks of whole days
+    holding about ``rows_per_chunk`` series: each chunk's series of a game are rated in
+    one grouped pandas task together with the current ratings of the teams they involve,
+    and the ratings (one row per team) carry over to the next chunk.  Small inputs take
+    a single pass; large ones never put more than one chunk of one game in a task.
+    Only the per-day series counts (one row per calendar day) reach the driver, to plan
+    the chunks.
     """
     spark = series.sparkSession
     decided = series.where(
@@ -197,34 +221,34 @@ def team_elo_ratings(series: DataFrame, chunk_days: int = 180, checkpoint_every:
         F.col("team2_id").alias("team_b"),
         F.col("series_winner_team_id").alias("winner"),
         epoch_micros("series_date").alias("t"),
+    ).withColumn("day", F.floor(F.col("t") / F.lit(86_400_000_000)))
+    per_day = sorted(
+        (int(r["day"]), int(r["n"]))
+        for r in decided.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    span = chunk_days * 86_400_000_000
-    decided = decided.withColumn("chunk", F.floor(F.col("t") / F.lit(span)))
-    bounds = decided.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
     schema = "game_id string, team_id bigint, rating double, series_rated bigint"
     ratings = spark.createDataFrame([], schema)
-    if bounds is None or bounds["lo"] is None:
-        return ratings
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
     cols = ["kind", "game_id", "series_lp_matchid", "team_a", "team_b", "winner", "t", "rating", "n"]
-    for i, c in enumerate(range(lo, hi + 1)):
-        chunk = decided.where(F.col("chunk") == c)
-        involved = chunk.select("game_id", F.col("team_a").alias("team_id")).unionByName(
-            chunk.select("game_id", F.col("team_b").alias("team_id"))
-        ).distinct()
-        current = ratings.join(involved, ["game_id", "team_id"], "inner")
+    for i, (lo, hi) in enumerate(_chunk_bounds(per_day, rows_per_chunk)):
+        chunk = decided.where(F.col("day").between(lo, hi))
         rows = chunk.select(
             F.lit("series").alias("kind"), "game_id", "series_lp_matchid", "team_a", "team_b", "winner", "t",
             F.lit(None).cast("double").alias("rating"), F.lit(None).cast("bigint").alias("n"),
-        ).unionByName(
-            current.select(
-                F.lit("rating").alias("kind"), "game_id", F.lit(None).cast("string").alias("series_lp_matchid"),
-                F.col("team_id").alias("team_a"), F.lit(None).cast("bigint").alias("team_b"),
-                F.lit(None).cast("bigint").alias("winner"), F.lit(None).cast("bigint").alias("t"),
-                "rating", F.col("series_rated").alias("n"),
+        )
+        if i > 0:
+            involved = chunk.select("game_id", F.col("team_a").alias("team_id")).unionByName(
+                chunk.select("game_id", F.col("team_b").alias("team_id"))
+            ).distinct()
+            current = ratings.join(involved, ["game_id", "team_id"], "inner")
+            rows = rows.unionByName(
+                current.select(
+                    F.lit("rating").alias("kind"), "game_id", F.lit(None).cast("string").alias("series_lp_matchid"),
+                    F.col("team_id").alias("team_a"), F.lit(None).cast("bigint").alias("team_b"),
+                    F.lit(None).cast("bigint").alias("winner"), F.lit(None).cast("bigint").alias("t"),
+                    "rating", F.col("series_rated").alias("n"),
+                )
             )
-        ).select(*cols)
-        updated = rows.groupBy("game_id").applyInPandas(_elo_chunk, schema)
+        updated = rows.select(*cols).groupBy("game_id").applyInPandas(_elo_chunk, schema)
         ratings = ratings.join(updated.select("game_id", "team_id"), ["game_id", "team_id"], "left_anti").unionByName(updated)
         if (i + 1) % checkpoint_every == 0:
             ratings = ratings.checkpoint()

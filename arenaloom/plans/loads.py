@@ -226,10 +226,19 @@ def load_match_series(
     A stored series whose id reappears is overwritten in all columns, NULLs included.
     """
     nm = normalize_matches(raw_matches, game_config, teams, tournaments, as_of)
-    rejected = nm.where(F.col("reject_reason").isNotNull()).select("src_seq", "match2id", "game_id", "reject_reason")
-    incoming = conform_table(accepted_series(nm), "match_series")
-    target = _stored(stored, raw_matches, "match_series")
-    return M.overwrite(target, incoming, ["series_lp_matchid"]), rejected
+    return series_from_normalized(nm, stored), rejected_matches(nm)
+
+
+def rejected_matches(normalized: DataFrame) -> DataFrame:
+    """The quarantine: rows that failed a check, with their reject_reason."""
+    return normalized.where(F.col("reject_reason").isNotNull()).select("src_seq", "match2id", "game_id", "reject_reason")
+
+
+def series_from_normalized(normalized: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """match_series from normalised match rows, merged over ``stored`` by match id."""
+    incoming = conform_table(accepted_series(normalized), "match_series")
+    target = _stored(stored, normalized, "match_series")
+    return M.overwrite(target, incoming, ["series_lp_matchid"])
 
 
 # ---------------------------------------------------------------- maps, player lines, placements

@@ -17,17 +17,22 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arenaloom import settings
+from arenaloom.operators.resolve import prepare_matches, validate_matches
 from arenaloom.plans import loads as L
 from arenaloom.sources.raw import Landing
 from arenaloom.schemas import TABLES
 from arenaloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_TABLES = ("games", "teams", "players", "tournaments", "team_rosters", "match_series")
 
 
@@ -136,7 +141,12 @@ def refresh_warehouse(
         return read_table(spark, f"{target}/{name}")
 
     def write(df: DataFrame, name: str) -> None:
+        started = time.time()
         df.write.mode("overwrite").parquet(f"{target}/{name}")
+        step_seconds[name] = round(time.time() - started, 3)
+        log.info("wrote %s in %.1f s", name, step_seconds[name])
+
+    step_seconds: dict[str, float] = {}
 
     game_config = raw.game_config
 
@@ -161,12 +171,21 @@ def refresh_warehouse(
         write(players, "players")
         write(rosters, "team_rosters")
 
+    if not _done(spark, target, ["prepared_matches"]):
+        # One parsing pass over the raw match records; resolution reads it twice
+        # (distinct probes and the join back), so it is written rather than recomputed.
+        write(prepare_matches(raw.raw_matches, game_config, as_of), "prepared_matches")
+
+    if not _done(spark, target, ["normalized_matches"]):
+        # Every finished match with its resolution or reject reason, written once and
+        # shared by the series table, the quarantine and the match reports.
+        nm = validate_matches(out("prepared_matches"), out("teams"), out("tournaments"))
+        write(nm, "normalized_matches")
+
     if not _done(spark, target, ["match_series", "match_series_rejects"]):
-        series, rejects = L.load_match_series(
-            raw.raw_matches, game_config, out("teams"), out("tournaments"), stored("match_series"), as_of
-        )
-        write(series, "match_series")
-        write(rejects, "match_series_rejects")
+        nm = out("normalized_matches")
+        write(L.series_from_normalized(nm, stored("match_series")), "match_series")
+        write(L.rejected_matches(nm), "match_series_rejects")
 
     if not _done(spark, target, ["played_maps", "player_map_stats", "tournament_placements"]):
         maps = L.load_played_maps(raw.raw_maps, out("match_series"))
@@ -176,6 +195,8 @@ def refresh_warehouse(
         write(L.load_tournament_placements(raw.raw_placements, game_config, out("tournaments"), out("teams")),
               "tournament_placements")
 
+    if step_seconds:
+        log.info("refresh steps (seconds): %s", step_seconds)
     return Warehouse(spark, target)
 
 

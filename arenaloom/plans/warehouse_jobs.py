@@ -89,22 +89,21 @@ def load_tournament_placements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _finished(spark: SparkSession, root: str) -> DataFrame:
-    r = Landing(spark, root)
-    return FL.finished_matches(r.raw_matches, r.game_config)
+    """Finished matches, parsed once by the refresh (time, label, opponents)."""
+    return _wh(spark, root).prepared_matches
 
 
 def normalized_matches(spark: SparkSession, root: str) -> DataFrame:
-    r = Landing(spark, root)
-    wh = _wh(spark, root)
-    return R.normalize_matches(r.raw_matches, r.game_config, wh.teams, wh.tournaments)
+    """Every finished match with its resolution or reject reason, as written by the refresh."""
+    return _wh(spark, root).normalized_matches
 
 
 def normalize_matches(spark: SparkSession, root: str) -> DataFrame:
-    return normalized_matches(spark, root).drop("game_order")
+    return normalized_matches(spark, root).drop("game_order", "fetched_at")
 
 
 def resolve_tournament(spark: SparkSession, root: str) -> DataFrame:
-    m = R.resolve_tournament(_finished(spark, root), _wh(spark, root).tournaments)
+    m = R.resolve_tournament(_finished(spark, root).drop("label"), _wh(spark, root).tournaments)
     return m.select("src_seq", "tournament_id", "matched_by", F.col("candidate_rank").cast("int"))
 
 
@@ -117,7 +116,7 @@ def tournament_nearest_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_opponents(spark: SparkSession, root: str) -> DataFrame:
-    m = R.resolve_opponents(R.opponent_columns(_finished(spark, root)), _wh(spark, root).teams)
+    m = R.resolve_opponents(_finished(spark, root), _wh(spark, root).teams)
     return m.select("src_seq", "team1_id", "team2_id")
 
 
@@ -342,10 +341,9 @@ def replace_game_rosters(spark: SparkSession, root: str, split: _dt.datetime = L
 
 def upsert_match_series(spark: SparkSession, root: str, split: _dt.datetime = LATER_SERIES_FROM) -> DataFrame:
     """Series loaded from earlier records overwritten by series loaded from later ones."""
-    r = Landing(spark, root)
-    wh = _wh(spark, root)
-    target, _ = L.load_match_series(_before(r.raw_matches, split), r.game_config, wh.teams, wh.tournaments)
-    incoming, _ = L.load_match_series(_from(r.raw_matches, split), r.game_config, wh.teams, wh.tournaments)
+    nm = normalized_matches(spark, root)
+    target = L.series_from_normalized(_before(nm, split))
+    incoming = L.series_from_normalized(_from(nm, split))
     return M.overwrite(target, incoming, ["series_lp_matchid"])
 
 

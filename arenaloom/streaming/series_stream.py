@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arenaloom import settings
 from arenaloom.operators import merge as M
-from arenaloom.operators.resolve import SERIES_COLUMNS, normalize_matches
+from arenaloom.operators.resolve import SERIES_COLUMNS, prepare_matches, validate_matches
 from arenaloom.sources.tables import conform_table
 
 STATE_COLUMNS = SERIES_COLUMNS + ["game_order", "src_seq"]
@@ -95,9 +95,14 @@ def start_match_series_stream(
         stream = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        nm = normalize_matches(batch, game_config, teams, tournaments, as_of)
-        merged = merge_state(latest_state(spark, target, before=batch_id), accepted_state_rows(nm))
-        merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+        # The prepared batch is read twice by the resolution (probes and join back).
+        prepared = prepare_matches(batch, game_config, as_of).persist()
+        try:
+            nm = validate_matches(prepared, teams, tournaments)
+            merged = merge_state(latest_state(spark, target, before=batch_id), accepted_state_rows(nm))
+            merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+        finally:
+            prepared.unpersist()
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
