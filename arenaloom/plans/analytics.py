@@ -141,14 +141,16 @@ ELO_START = 1500.0
 ELO_K = 32.0
 
 
-def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+def _elo_walk(pdf: pd.DataFrame) -> tuple[dict, dict, list]:
     """Sequential rating update over one game's series of one time chunk.
 
     Rows are either 'rating' rows (a team's rating before the chunk) or 'series' rows.
-    Returns the teams' ratings and series counts after the chunk.
+    Returns the ratings and series counts after the chunk, and per series the ratings
+    of both teams just before it, as (match id, rating_a, rating_b).
     """
     ratings = {}
     counts = {}
+    before = []
     for r in pdf[pdf["kind"] == "rating"].itertuples(index=False):
         ratings[r.team_a] = r.rating
         counts[r.team_a] = r.n
@@ -157,6 +159,7 @@ def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         a, b = r.team_a, r.team_b
         ra = ratings.get(a, ELO_START)
         rb = ratings.get(b, ELO_START)
+        before.append((r.series_lp_matchid, ra, rb))
         ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
         if r.winner == a:
             delta = ELO_K * (1.0 - ea)
@@ -166,6 +169,12 @@ def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         ratings[b] = rb - delta
         counts[a] = counts.get(a, 0) + 1
         counts[b] = counts.get(b, 0) + 1
+    return ratings, counts, before
+
+
+def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The teams' ratings and series counts after one game's chunk of series."""
+    ratings, counts, _ = _elo_walk(pdf)
     game = pdf["game_id"].iloc[0]
     touched = sorted(ratings)
     return pd.DataFrame(
@@ -178,6 +187,27 @@ def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _elo_chunk_with_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """As ``_elo_chunk`` ('rating' rows), plus one 'series' row per series with the
+    ratings of both teams before it."""
+    ratings, counts, before = _elo_walk(pdf)
+    game = pdf["game_id"].iloc[0]
+    touched = sorted(ratings)
+    n = len(touched)
+    return pd.DataFrame(
+        {
+            "kind": ["rating"] * n + ["series"] * len(before),
+            "game_id": [game] * (n + len(before)),
+            "team_id": touched + [None] * len(before),
+            "rating": [float(ratings[t]) for t in touched] + [None] * len(before),
+            "series_rated": [int(counts.get(t, 0)) for t in touched] + [None] * len(before),
+            "series_lp_matchid": [None] * n + [b[0] for b in before],
+            "rating_a": [None] * n + [float(b[1]) for b in before],
+            "rating_b": [None] * n + [float(b[2]) for b in before],
+        }
+    )
+
+
 def _chunk_bounds(day_counts: list[tuple[int, int]], budget: int) -> list[tuple[int, int]]:
     """Cut consecutive days into [first, last] chunks holding about ``budget`` series each.
 
@@ -199,20 +229,9 @@ def _chunk_bounds(day_counts: list[tuple[int, int]], budget: int) -> list[tuple[
     return chunks
 
 
-def team_elo_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000, checkpoint_every: int = 4) -> DataFrame:
-    """Elo ratings of teams from decided series in (series_date, match id) order, per game.
-
-    Every team starts at 1500; the winner gains 32 * (1 - expected) and the loser loses
-    as much.  The rating is a strict sequence, so time is walked in chunks of whole days
-    holding about ``rows_per_chunk`` series: each chunk's series of a game are rated in
-    one grouped pandas task together with the current ratings of the teams they involve,
-    and the ratings (one row per team) carry over to the next chunk.  Small inputs take
-    a single pass; large ones never put more than one chunk of one game in a task.
-    Only the per-day series counts (one row per calendar day) reach the driver, to plan
-    the chunks.
-    """
-    spark = series.sparkSession
-    decided = series.where(
+def _decided_series(series: DataFrame) -> DataFrame:
+    """Series with a winner and two different teams, keyed by UTC day for chunking."""
+    return series.where(
         F.col("series_winner_team_id").isNotNull() & (F.col("team1_id") != F.col("team2_id"))
     ).select(
         "game_id",
@@ -222,13 +241,30 @@ def team_elo_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000, checkpo
         F.col("series_winner_team_id").alias("winner"),
         epoch_micros("series_date").alias("t"),
     ).withColumn("day", F.floor(F.col("t") / F.lit(86_400_000_000)))
+
+
+_RATING_SCHEMA = "game_id string, team_id bigint, rating double, series_rated bigint"
+_WALK_SCHEMA = (
+    "kind string, game_id string, team_id bigint, rating double, series_rated bigint, "
+    "series_lp_matchid string, rating_a double, rating_b double"
+)
+
+
+def _elo_chunks(decided: DataFrame, rows_per_chunk: int, with_series: bool, checkpoint_every: int):
+    """Walk the decided series chunk by chunk; yields each chunk's grouped-pandas output.
+
+    Only the per-day series counts (one row per calendar day) reach the driver, to plan
+    the chunks.  ``ratings`` holds one row per rated team and is carried between chunks;
+    it is checkpointed every ``checkpoint_every`` chunks so the lineage stays short.
+    """
+    spark = decided.sparkSession
     per_day = sorted(
         (int(r["day"]), int(r["n"]))
         for r in decided.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    schema = "game_id string, team_id bigint, rating double, series_rated bigint"
-    ratings = spark.createDataFrame([], schema)
+    ratings = spark.createDataFrame([], _RATING_SCHEMA)
     cols = ["kind", "game_id", "series_lp_matchid", "team_a", "team_b", "winner", "t", "rating", "n"]
+    fn, schema = (_elo_chunk_with_series, _WALK_SCHEMA) if with_series else (_elo_chunk, _RATING_SCHEMA)
     for i, (lo, hi) in enumerate(_chunk_bounds(per_day, rows_per_chunk)):
         chunk = decided.where(F.col("day").between(lo, hi))
         rows = chunk.select(
@@ -248,13 +284,57 @@ def team_elo_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000, checkpo
                     "rating", F.col("series_rated").alias("n"),
                 )
             )
-        updated = rows.select(*cols).groupBy("game_id").applyInPandas(_elo_chunk, schema)
+        out = rows.select(*cols).groupBy("game_id").applyInPandas(fn, schema)
+        if with_series:
+            # Read twice (carried ratings and per-series output): materialise once.
+            out = out.checkpoint()
+            updated = out.where(F.col("kind") == "rating").select("game_id", "team_id", "rating", "series_rated")
+        else:
+            updated = out
         ratings = ratings.join(updated.select("game_id", "team_id"), ["game_id", "team_id"], "left_anti").unionByName(updated)
         if (i + 1) % checkpoint_every == 0:
             ratings = ratings.checkpoint()
+        yield out, ratings
+
+
+def team_elo_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000, checkpoint_every: int = 4) -> DataFrame:
+    """Elo ratings of teams from decided series in (series_date, match id) order, per game.
+
+    Every team starts at 1500; the winner gains 32 * (1 - expected) and the loser loses
+    as much.  The rating is a strict sequence, so time is walked in chunks of whole days
+    holding about ``rows_per_chunk`` series: each chunk's series of a game are rated in
+    one grouped pandas task together with the current ratings of the teams they involve,
+    and the ratings (one row per team) carry over to the next chunk.  Small inputs take
+    a single pass; large ones never put more than one chunk of one game in a task.
+    """
+    ratings = series.sparkSession.createDataFrame([], _RATING_SCHEMA)
+    for _out, ratings in _elo_chunks(_decided_series(series), rows_per_chunk, False, checkpoint_every):
+        pass
     return ratings.select("team_id", "game_id", "rating", "series_rated")
 
 
+def pre_series_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Per decided series: the Elo ratings of team1 and team2 just before it was played.
+
+    The same walk as ``team_elo_ratings``; each chunk's output is checkpointed because it
+    feeds both the next chunk and the result.
+    """
+    parts = [
+        out.where(F.col("kind") == "series").select(
+            "series_lp_matchid", F.col("rating_a").alias("team1_rating"), F.col("rating_b").alias("team2_rating")
+        )
+        for out, _r in _elo_chunks(_decided_series(series), rows_per_chunk, True, 4)
+    ]
+    if not parts:
+        return series.sparkSession.createDataFrame(
+            [], "series_lp_matchid string, team1_rating double, team2_rating double"
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 # ---------------------------------------------------------------- tournaments, teams, rosters
 
 

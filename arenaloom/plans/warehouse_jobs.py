@@ -23,6 +23,7 @@ from arenaloom.operators import resolve as R
 from arenaloom.plans import analytics as AN
 from arenaloom.plans import loads as L
 from arenaloom.plans import reports as RP
+from arenaloom.plans import winner_model as WM
 from arenaloom.plans.warehouse import Warehouse, open_warehouse, shared_dir, table_counts
 from arenaloom.sources.raw import Landing
 from arenaloom.sources.tables import conform_table as shape_to_table
@@ -258,6 +259,12 @@ def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return AN.team_elo_ratings(_wh(spark, root).match_series)
 
 
+def series_winner_model(spark: SparkSession, root: str) -> DataFrame:
+    """Winner predictions for every decided series, fitted on the earliest 80% by date."""
+    wh = _wh(spark, root)
+    return WM.series_winner_model(wh.match_series, wh.tournaments)
+
+
 def approx_distinct_opponents(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_distinct_opponents(_wh(spark, root).match_series)
 
