@@ -265,6 +265,16 @@ def series_winner_model(spark: SparkSession, root: str) -> DataFrame:
     return WM.series_winner_model(wh.match_series, wh.tournaments)
 
 
+def series_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Both teams' Elo ratings just before each decided series."""
+    return AN.pre_series_ratings(_wh(spark, root).match_series)
+
+
+def winner_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Series, accuracy and the always-team1 accuracy of the winner model, per split."""
+    return WM.held_out_accuracy(series_winner_model(spark, root))
+
+
 def approx_distinct_opponents(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_distinct_opponents(_wh(spark, root).match_series)
 
