@@ -7,10 +7,16 @@ game_order and, within it, the lowest ``src_seq`` wins.  Because that rule is a
 minimum over all rows ever seen, the final table does not depend on how the stream
 was cut into batches, and a late batch can replace a stored series.
 
-Exactly-once output: batch ``n`` writes the merged table to ``<target>/v=<n>``
-(overwrite), reading the newest complete version before ``n``.  Spark's checkpoint
-records which batches committed; a batch replayed after a restart rewrites the same
-version, so nothing is counted twice.
+Storage: batch ``n`` writes only its own winners per match id to ``<target>/delta/b=<n>``,
+so a batch costs as much as its input, not as much as the table.  Every
+``compact_every`` batches the table is compacted into ``<target>/base/v=<n>`` (the newest
+base merged with the deltas after it).  The current table is the newest base merged
+with the deltas after it, at most ``compact_every`` of them.  The minimum is
+associative, so base plus deltas equals the table merged batch by batch.
+
+Exactly-once output: Spark's checkpoint records which batches committed; a batch
+replayed after a restart rewrites the same delta (and base) folders with the same
+rows, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -34,24 +40,41 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids whose merged table was written completely under ``target``."""
-    p, fs = _fs(spark, target)
+def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the complete ``<prefix>=<n>`` sub-folders of ``folder``."""
+    p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix + "=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name[len(prefix) + 1:]))
     return sorted(out)
 
 
 def latest_state(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in committed_versions(spark, target) if before is None or v < before]
-    if not versions:
+    """The merged series state from every batch before ``before`` (all when None).
+
+    Reads the newest base before ``before`` and the deltas after that base.
+    """
+    bases = [v for v in committed_versions(spark, f"{target}/base", "v") if before is None or v < before]
+    base = bases[-1] if bases else -1
+    deltas = [
+        b for b in committed_versions(spark, f"{target}/delta", "b") if b > base and (before is None or b < before)
+    ]
+    paths = ([f"{target}/base/v={base}"] if bases else []) + [f"{target}/delta/b={b}" for b in deltas]
+    if not paths:
         return None
-    return spark.read.parquet(f"{target}/v={versions[-1]}")
+    parts = [spark.read.parquet(p) for p in paths]
+    if len(parts) == 1:
+        return parts[0]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return merge_state(None, rows)
 
 
 def accepted_state_rows(normalized: DataFrame) -> DataFrame:
@@ -77,11 +100,13 @@ def start_match_series_stream(
     files_per_batch: int | None = None,
     as_of: _dt.datetime = settings.AS_OF_INSTANT,
     available_now: bool = True,
+    compact_every: int = 16,
 ):
     """Start the stream over landed match files under ``source``; returns the StreamingQuery.
 
     ``teams`` and ``tournaments`` should be read from written tables, so every batch joins
-    against a stable snapshot.
+    against a stable snapshot.  Each batch writes its winners as a delta; every
+    ``compact_every`` batches the state is compacted into a new base.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
@@ -99,10 +124,13 @@ def start_match_series_stream(
         prepared = prepare_matches(batch, game_config, as_of).persist()
         try:
             nm = validate_matches(prepared, teams, tournaments)
-            merged = merge_state(latest_state(spark, target, before=batch_id), accepted_state_rows(nm))
-            merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+            merge_state(None, accepted_state_rows(nm)).write.mode("overwrite").parquet(f"{target}/delta/b={batch_id}")
         finally:
             prepared.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            state = latest_state(spark, target, before=batch_id + 1)
+            if state is not None:
+                state.write.mode("overwrite").parquet(f"{target}/base/v={batch_id}")
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
