@@ -189,10 +189,15 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     matches = counts("match", known(r.raw_matches), nm, nm.where(F.col("reject_reason").isNull()), ["match2id"])
     per_game = teams.unionByName(players).unionByName(tours).unionByName(squads).unionByName(matches)
     metrics = ["fetched", "filtered", "rejected", "folded", "written"]
-    totals = per_game.groupBy("endpoint").agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics]).select(
-        "endpoint", F.lit(None).cast("string").alias("game_id"), *metrics
+    # One rollup over the per-game rows (a handful per endpoint) gives both the per-game
+    # rows and the endpoint totals, so the counting plans run once.  game_id is never
+    # NULL in per_game (records of unknown wikis are not counted), so a NULL game_id
+    # marks a total; the grand total row is dropped.
+    return (
+        per_game.rollup("endpoint", "game_id")
+        .agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+        .where(F.col("endpoint").isNotNull())
     )
-    return per_game.unionByName(totals)
 
 
 # ---------------------------------------------------------------- reports
