@@ -244,15 +244,31 @@ def series_from_normalized(normalized: DataFrame, stored: DataFrame | None = Non
 # ---------------------------------------------------------------- maps, player lines, placements
 
 
+MAP_RECORD_COLUMNS = [
+    "map_id", "match2id", "wiki", "map_name", "map_order", "team1_score", "team2_score", "winner",
+    "team1_side_first_half", "team2_side_first_half", "finished_at", "player_lines",
+]
+
+
+def latest_map_copies(maps: DataFrame) -> DataFrame:
+    """One copy per map id: the latest ``finished_at``; copies landing at the same instant
+    are ordered by a hash of their content, so the choice is the same on every run and in
+    every job that picks from the same copies (maps and their per-player lines agree)."""
+    order = F.struct("finished_at", F.xxhash64(*MAP_RECORD_COLUMNS))
+    return M.keep_last(maps.withColumn("_copy_order", order), ["map_id"], "_copy_order").drop("_copy_order")
+
+
 def load_played_maps(raw_maps: DataFrame, series: DataFrame) -> DataFrame:
     """Map records of stored series -> ``played_maps``.
 
-    Maps need a name; for a repeated map id the row with the latest ``finished_at`` wins.
+    Maps need a name; for a repeated map id the row with the latest ``finished_at`` wins
+    (``latest_map_copies``).
     The map winner '1' / '2' becomes the series' team1 / team2 id.
     """
     s = series.select(F.col("series_lp_matchid").alias("match2id"), "team1_id", "team2_id")
-    m = raw_maps.where(F.col("map_name").isNotNull()).join(s, "match2id", "inner")
-    m = M.keep_last(m.drop("player_lines"), ["map_id"], "finished_at")
+    m = latest_map_copies(raw_maps.where(F.col("map_name").isNotNull()).join(s, "match2id", "inner")).drop(
+        "player_lines"
+    )
     return conform_table(
         m.select(
             F.col("map_id").alias("map_lp_gameid"),
@@ -279,10 +295,8 @@ def load_player_map_stats(raw_maps: DataFrame, played_maps: DataFrame, series: D
     are left out (both are foreign keys).
     """
     pm = played_maps.select(F.col("map_lp_gameid").alias("map_id"), F.col("series_lp_matchid").alias("match2id"))
-    winners = M.keep_last(
-        raw_maps.where(F.col("map_name").isNotNull()).join(pm, ["map_id", "match2id"], "left_semi"),
-        ["map_id"],
-        "finished_at",
+    winners = latest_map_copies(
+        raw_maps.where(F.col("map_name").isNotNull()).join(pm, ["map_id", "match2id"], "left_semi")
     )
     lines = winners.select("map_id", "match2id", F.posexplode("player_lines").alias("line_no", "l")).select(
         "map_id", "match2id", "line_no", "l.*"
