@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaloom.functions.dates import epoch_micros, parse_instant
+from arenaloom.operators.ranking import dense_rank_within
 from arenaloom.plans.reports import team_appearances
 
 # ---------------------------------------------------------------- series outcomes
@@ -70,7 +71,8 @@ def team_season_records(series: DataFrame) -> DataFrame:
 def weighted_team_points(series: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Teams ranked per game by the summed weight of the tournaments whose series they won.
 
-    The dense rank is taken per game over one row per team (a dimension-sized input).
+    The dense rank per game comes from a range-partitioned sort of the distinct point
+    totals, so a game with most of the teams is not ranked in one task.
     """
     won = series.where(F.col("series_winner_team_id").isNotNull()).select(
         F.col("series_winner_team_id").alias("team_id"), "game_id", "tournament_id"
@@ -84,8 +86,8 @@ def weighted_team_points(series: DataFrame, tournaments: DataFrame) -> DataFrame
             F.coalesce(F.sum("tournament_weight"), F.lit(0)).cast("decimal(20,2)").alias("points"),
         )
     )
-    return pts.withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("game_id").orderBy(F.desc("points"))).cast("int")
+    return dense_rank_within(pts, "game_id", "points", "rank").select(
+        "team_id", "game_id", "series_won", "points", "rank"
     )
 
 
