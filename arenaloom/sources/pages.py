@@ -8,7 +8,7 @@ a truncated or non-JSON body simply yields no records instead of failing the job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenaloom.functions import opponents as O
@@ -67,21 +67,27 @@ def assemble_extract(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     full pages leaves the extract incomplete.
 
     Returns (summary per extract, kept records with ``src_seq = offset + position``).
-    The walk is a window per extract over page-level rows (one row per page, not per
-    record), so it stays small however many records the pages hold.
+    The walk runs over page-level rows (one row per page, not per record): aggregates per
+    extract and an anti join per page find where it stops.
     """
-    st = page_status(pages).where(F.col("page_offset") % F.col("page_limit") == 0)
+    st = page_status(pages).where(
+        (F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("page_limit") == 0)
+    )
     st = st.withColumn("page_no", (F.col("page_offset") / F.col("page_limit")).cast("bigint"))
-    w = Window.partitionBy("extract_id").orderBy("page_no")
-    st = st.withColumn("rn", F.row_number().over(w) - 1)
+    # The first missing page number: 0 when page 0 is absent, else the smallest p + 1 with
+    # page p present and page p + 1 absent.  An anti join on (extract, page number) finds
+    # the gaps, so no task holds all pages of one extract.
+    nums = st.select("extract_id", "page_no")
+    gaps = nums.join(
+        nums.select("extract_id", (F.col("page_no") - 1).alias("page_no")), ["extract_id", "page_no"], "left_anti"
+    ).groupBy("extract_id").agg((F.min("page_no") + 1).alias("first_gap"))
     per = st.groupBy("extract_id").agg(
         F.min_by(F.struct("endpoint", "wiki"), "page_no").alias("e"),
-        F.min(F.when(F.col("page_no") != F.col("rn"), F.col("rn"))).alias("missing_at"),
-        F.count(F.lit(1)).alias("present"),
+        F.min("page_no").alias("first_page"),
         F.min(F.when(~F.col("usable"), F.col("page_no"))).alias("bad_at"),
         F.min(F.when(F.col("usable") & (F.col("n") < F.col("page_limit")), F.col("page_no"))).alias("short_at"),
-    )
-    missing_at = F.coalesce("missing_at", "present")
+    ).join(gaps, "extract_id")
+    missing_at = F.when(F.col("first_page") > 0, F.lit(0)).otherwise(F.col("first_gap"))
     big = F.lit(2**62)
     stop_fail = F.least(missing_at, F.coalesce("bad_at", big))
     short_at = F.coalesce("short_at", big)

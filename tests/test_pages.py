@@ -23,6 +23,8 @@ def test_extract_cases(spark):
         page(7, 0, 2), page(7, 2, 2),
         page(8, 0, 2), page(8, 0, 2), page(8, 2, 1),
         page(9, 0, raw='{"error": "quota"}'),
+        page(10, 2, 2), page(10, 4, 1),          # no page at offset 0
+        page(11, -2, 2), page(11, 0, 1),         # an offset before 0 is not part of the walk
     ]
     df = spark.createDataFrame(
         rows, "extract_id bigint, endpoint string, wiki string, page_offset bigint, page_limit int, fetched_at timestamp_ntz, body string"
@@ -32,6 +34,7 @@ def test_extract_cases(spark):
     assert got == {
         1: (3, 5, True), 2: (1, 2, True), 3: (1, 1, True), 4: (1, 1, True), 5: (1, 2, False),
         6: (1, 2, False), 7: (2, 4, False), 8: (2, 3, True), 9: (0, 0, False),
+        10: (0, 0, False), 11: (1, 1, True),
     }
     per_extract = {}
     for r in records.collect():
