@@ -1,4 +1,4 @@
-"""Fixed settings of the load: reference instants, scoring tables and vocabularies.
+"""Fixed settings of the load: as-of instants, scoring tables and vocabularies.
 
 Everything a user may want to change is a plain value here and a keyword
 argument of the operator that uses it.
