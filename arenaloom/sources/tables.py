@@ -39,3 +39,24 @@ def read_table(spark: SparkSession, path: str, table: str | None = None) -> Data
     """Read a written table; with ``table`` given, shaped to its declared schema."""
     df = spark.read.parquet(path)
     return conform_table(df, table) if table else df
+
+
+def write_table_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "append",
+    batch_size: int = 500, partitions: int | None = None,
+) -> None:
+    """Write a table to a relational database over JDBC, ``batch_size`` rows per statement.
+
+    Each task writes its partition on its own connection; ``partitions`` caps how many
+    connections write at once (the database, not Spark, is usually the limit).
+    """
+    out = df.coalesce(partitions) if partitions else df
+    out.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def read_table_jdbc(
+    spark: SparkSession, url: str, db_table: str, table: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a table back over JDBC; with ``table`` given, shaped to its declared schema."""
+    df = spark.read.jdbc(url, db_table, properties=properties or {})
+    return conform_table(df, table) if table else df
