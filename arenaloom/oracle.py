@@ -3,7 +3,8 @@
 Each statement is a ``.sql`` file in ``plans/sql`` beside the jobs that compute the same
 result.  The statements read the landed tables by name (registered as views).  Files
 starting with '_' hold shared CTEs: ``{warehouse_tables}`` in a statement stands for the
-warehouse load, and ``{ws}`` for the whitespace character class used when stripping.
+warehouse load, ``{placements}`` for the placement load on top of it, and ``{ws}`` for the
+whitespace character class used when stripping.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def _read(name: str) -> str:
 def _expand(sql: str) -> str:
     if "{warehouse_tables}" in sql:
         sql = sql.replace("{warehouse_tables}", _read("_warehouse_tables.sql"))
+    if "{placements}" in sql:
+        sql = sql.replace("{placements}", _read("_placements.sql"))
     return sql.replace("{ws}", WHITESPACE_CLASS_RE2)
 
 

@@ -387,6 +387,21 @@ def player_team_history(rosters: DataFrame) -> DataFrame:
     )
 
 
+def placement_earnings(placements: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Per team, game, calendar year of the tournament start and currency: placements,
+    summed prize money (NULL when no amount is known) and the best finish."""
+    t = tournaments.select("tournament_id", "game_id", F.year("start_date").alias("year"))
+    return (
+        placements.join(t, "tournament_id")
+        .groupBy("team_id", "game_id", "year", F.col("earnings_currency").alias("currency"))
+        .agg(
+            F.count(F.lit(1)).alias("placements"),
+            F.sum("earnings").cast("decimal(30,4)").alias("earnings"),
+            F.min("numeric_placement_lower").alias("best_placement"),
+        )
+    )
+
+
 def roster_churn(rosters: DataFrame) -> DataFrame:
     """Roster joins per team and calendar month of the join date."""
     return rosters.groupBy("team_id", F.trunc("join_date", "month").alias("month")).agg(

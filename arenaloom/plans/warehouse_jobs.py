@@ -252,6 +252,11 @@ def player_team_history(spark: SparkSession, root: str) -> DataFrame:
     return AN.player_team_history(_wh(spark, root).team_rosters)
 
 
+def placement_earnings(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return AN.placement_earnings(wh.tournament_placements, wh.tournaments)
+
+
 def roster_churn(spark: SparkSession, root: str) -> DataFrame:
     return AN.roster_churn(_wh(spark, root).team_rosters)
 
