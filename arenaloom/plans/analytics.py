@@ -337,6 +337,28 @@ def pre_series_ratings(series: DataFrame, rows_per_chunk: int = 2_000_000) -> Da
     return result
 
 
+def team_rating_history(series: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Per decided series and side: the team's Elo rating before and after the series.
+
+    The ratings before come from the rating walk; the rating after applies the same update
+    as a column expression, so the history adds no second walk.
+    """
+    pre = pre_series_ratings(series, rows_per_chunk)
+    s = series.where(
+        F.col("series_winner_team_id").isNotNull() & (F.col("team1_id") != F.col("team2_id"))
+    ).select("series_lp_matchid", "game_id", "series_date", "team1_id", "team2_id", "series_winner_team_id")
+    s = s.join(pre, "series_lp_matchid")
+    ea = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("team2_rating") - F.col("team1_rating")) / 400.0))
+    delta = F.when(F.col("series_winner_team_id") == F.col("team1_id"), ELO_K * (1.0 - ea)).otherwise(-ELO_K * ea)
+    sides = F.array(
+        F.struct(F.lit(1).alias("side"), F.col("team1_id").alias("team_id"), F.col("team1_rating").alias("rating_before"),
+                 (F.col("team1_rating") + delta).alias("rating_after")),
+        F.struct(F.lit(2).alias("side"), F.col("team2_id").alias("team_id"), F.col("team2_rating").alias("rating_before"),
+                 (F.col("team2_rating") - delta).alias("rating_after")),
+    )
+    return s.select("series_lp_matchid", "game_id", "series_date", F.inline(sides))
+
+
 # ---------------------------------------------------------------- tournaments, teams, rosters
 
 

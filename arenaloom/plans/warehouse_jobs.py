@@ -280,6 +280,11 @@ def series_ratings(spark: SparkSession, root: str) -> DataFrame:
     return AN.pre_series_ratings(_wh(spark, root).match_series)
 
 
+def team_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's Elo rating before and after every decided series it played."""
+    return AN.team_rating_history(_wh(spark, root).match_series)
+
+
 def winner_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Series, accuracy and the always-team1 accuracy of the winner model, per split."""
     return WM.held_out_accuracy(series_winner_model(spark, root))

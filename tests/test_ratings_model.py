@@ -97,6 +97,20 @@ def test_pre_series_ratings_match_plain_walk(built, rows_per_chunk):
         assert got[k] == (pytest.approx(ra, abs=1e-9), pytest.approx(rb, abs=1e-9))
 
 
+def test_rating_history_ends_at_final_ratings(built):
+    rows, series, _ = built
+    before, final = brute_force_elo(rows)
+    hist = AN.team_rating_history(series).collect()
+    assert len(hist) == 2 * len(before)
+    last = {}
+    for r in sorted(hist, key=lambda r: (r.series_date, r.series_lp_matchid)):
+        assert r.rating_before == pytest.approx(before[r.series_lp_matchid][r.side - 1], abs=1e-9)
+        last[(r.game_id, r.team_id)] = r.rating_after
+    assert set(last) == set(final)
+    for k, (rating, _n) in final.items():
+        assert last[k] == pytest.approx(rating, abs=1e-9)
+
+
 def test_winner_model_beats_chance_on_held_out_series(built):
     rows, series, tournaments = built
     pred = WM.series_winner_model(series, tournaments, train_share=0.7)
