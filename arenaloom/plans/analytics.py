@@ -5,9 +5,8 @@ Design notes for large inputs:
 * per-key aggregates (head-to-head, seasons, totals) are plain ``groupBy`` aggregates,
   combined map-side before the shuffle, so a team with a large share of all series
   costs one partial row per input partition;
-* the 30-day form window is computed per (team, 30-day bucket) with each appearance
-  copied once into the following bucket as context, so no window partition holds more
-  than two buckets of one team's series, however busy the team is;
+* the 30-day form is a difference of running totals over one global range-partitioned
+  sort, so however busy a team is, its series are spread over many tasks;
 * the rating job walks time in chunks: each chunk is one grouped pandas step per game
   over that chunk's series only, with the ratings carried between chunks as a table.
 """
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from arenaloom.functions.dates import epoch_micros, parse_instant
 from arenaloom.operators.ranking import dense_rank_within
+from arenaloom.operators.running import prior_window_totals
 from arenaloom.plans.reports import team_appearances
 
 # ---------------------------------------------------------------- series outcomes
@@ -107,10 +107,9 @@ def approx_distinct_opponents(series: DataFrame, relative_sd: float = 0.01) -> D
 def team_form_30d(series: DataFrame, days: int = 30) -> DataFrame:
     """Per appearance: the team's series and wins in [t - days, t), t the series date.
 
-    Appearances are bucketed per team into ``days``-long buckets; each is also copied
-    into the next bucket as context, so a range window per (team, bucket) sees every
-    prior appearance within ``days`` while no window partition grows with the team's
-    whole history.
+    Computed as differences of per-team running totals over one global sort
+    (``prior_window_totals``), so a team with a large share of all series is spread over
+    many tasks instead of sitting in one window partition.
     """
     ap = _appearances_with_series(series).select(
         "series_lp_matchid",
@@ -119,21 +118,11 @@ def team_form_30d(series: DataFrame, days: int = 30) -> DataFrame:
         epoch_micros("series_date").alias("t"),
         (F.col("series_winner_team_id") == F.col("team_id")).cast("int").alias("win"),
     )
-    span = days * 86_400_000_000
-    ap = ap.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
-    both = ap.withColumn("own", F.lit(True)).unionByName(
-        ap.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
-    )
-    w = Window.partitionBy("team_id", "bucket").orderBy("t").rangeBetween(-span, -1)
-    out = both.withColumns(
-        {
-            "prior_series": F.count(F.lit(1)).over(w),
-            "prior_wins": F.coalesce(F.sum(F.coalesce("win", F.lit(0))).over(w), F.lit(0)),
-        }
-    )
-    return out.where("own").select(
+    out = prior_window_totals(ap, ["series_lp_matchid", "side", "team_id"], "team_id", "t", "win",
+                              days * 86_400_000_000)
+    return out.select(
         "series_lp_matchid", "side", "team_id",
-        F.col("prior_series").cast("bigint"), F.col("prior_wins").cast("bigint"),
+        F.col("prior_count").alias("prior_series"), F.col("prior_sum").alias("prior_wins"),
     )
 
 
