@@ -21,3 +21,17 @@ def test_core_jobs_have_no_python_or_cartesian_nodes(spark, data_dir):
         plan = plan_text(job(spark, root))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_hot_keys_are_not_ranked_or_windowed_in_one_task(spark, data_dir):
+    """Ranks per game, 30-day form and extract walks avoid windows that hold a whole game,
+    team or extract; their only windows run over per-partition totals."""
+    root = f"{data_dir}/sf0.001"
+    checks = {
+        warehouse_jobs.weighted_team_points: "dense_rank",
+        warehouse_jobs.team_form_30d: "RangeFrame",
+        record_jobs.assemble_extract: "row_number",
+    }
+    for job, absent in checks.items():
+        plan = plan_text(job(spark, root))
+        assert absent not in plan, (job.__name__, absent)
