@@ -1,14 +1,17 @@
 """Word splitting shared by the text operators.
 
-A word is a longest run of characters other than the six ASCII white-space characters.  On UTF-8
-bytes that is exactly what ``bytes.split()`` returns, so texts are handed to Python as bytes.
+A word is a longest run of characters other than the six ASCII white-space characters.  That is
+what Arrow's ASCII splitting and, on UTF-8 bytes, ``bytes.split()`` return.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,21 +30,60 @@ def word_count(text: str | Column = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-class WordHashes(dict):
-    """64-bit hash of a word, kept for the next time it is met; memory is bounded by ``limit``."""
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def text_pieces(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds about ``size`` bytes of text, and whole texts always."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(total // size)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            yield batch.slice(start, end - start)
+
+
+class Words(NamedTuple):
+    """The words of some texts: text ``i`` has the words ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    distinct: pa.StringArray
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sum, for each text, of one integer for each of its words."""
+        total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
+        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+
+    def window_starts(self, size: int) -> np.ndarray:
+        """Whether each word starts a run of ``size`` words of its own text."""
+        return np.arange(len(self.codes)) + size <= np.repeat(self.bounds[1:], np.diff(self.bounds))
+
+
+def split_words(texts: pa.StringArray) -> Words:
+    """The words of each text; a null text has none."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = lists.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    bounds -= bounds[0]
+    empty = pc.index(coded.dictionary, "").as_py()  # stands beside leading and trailing white space
+    if empty >= 0:
+        words = codes != empty
+        bounds = np.concatenate(([0], np.cumsum(words)))[bounds]
+        codes = codes[words]
+    return Words(codes, bounds, coded.dictionary)
+
+
+def hash_words(distinct: pa.StringArray) -> np.ndarray:
+    """A 64-bit name for each word, the same everywhere."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.cast(pa.binary()).to_pylist()), np.uint64, len(distinct))
+
+
+def covered(starts: np.ndarray, size: int) -> np.ndarray:
+    """Whether each word lies in a run of ``size`` words that starts where ``starts`` is true."""
+    steps = np.zeros(len(starts) + size, np.int8)
+    steps[: len(starts)] += starts
+    steps[size:] -= starts
+    return np.cumsum(steps, dtype=np.int32)[: len(starts)] > 0
 
 
 def mix(*parts: np.ndarray) -> np.ndarray:
