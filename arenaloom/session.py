@@ -7,6 +7,8 @@ session, ``local_session`` builds a small local one for tests and trial runs.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SQL_SETTINGS = {
@@ -38,3 +40,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for checkpoints and intermediate tables, which driver and executors must share.
+
+    It is the session's ``spark.checkpoint.dir`` or the context's checkpoint folder.  A local session
+    without either gets a new temporary folder; on a cluster that is an error, since no folder of the
+    driver's machine is seen by the executors.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="arenaloom-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
