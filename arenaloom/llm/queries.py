@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom.llm import huffman, packing
+from arenaloom.llm import huffman, language, packing
 from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
@@ -35,3 +35,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of those whose language is known.
+
+    ``held_out`` marks the other third, on which the predictions can be judged.
+    """
+    docs = read_raw(spark, root, "documents")
+    model = language.learn(docs.where(~language.held_out() & F.col("doc_id").isNotNull()))
+    found = language.identify(docs, model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
