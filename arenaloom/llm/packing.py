@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arenaloom.llm.tokens import encoder
 from arenaloom.llm.words import text_pieces
 
-SHARD_BYTES = 4 << 20  # of text: about a thousand documents
+SHARD_TOKENS = 1 << 20
 
 
 class NeighbourIndex:
@@ -115,19 +115,24 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, text: s
             columns = list(zip(*pieces, strict=True)) or [()] * len(kinds)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
 
-        for batch in text_pieces(batches, size=SHARD_BYTES):
+        for batch in text_pieces(batches, size=16 << 20):
             kinds = dict(zip(names, [batch.column(0).type, *[pa.int64()] * 5, pa.binary()], strict=True))
             ids, bounds = encode_texts.encode(batch.column(1), end_id)
-            lengths, keys, data = np.diff(bounds), batch.column(0).to_pylist(), memoryview(ids.tobytes())
-            done: list[tuple] = []
-            for doc, start, length in fill_windows(NeighbourIndex(ids, bounds), lengths, size - used, size):
-                at = 4 * (int(bounds[doc]) + start)
-                tail.append((keys[doc], start, length, int(lengths[doc]), sequence, used, bytes(data[at : at + 4 * length])))
-                used += length
-                if used == size:
-                    done += tail
-                    tail, used, sequence = [], 0, sequence + 1
-            yield rows(done)
+            lengths, keys = np.diff(bounds), batch.column(0).to_pylist()
+            cuts = np.flatnonzero(np.diff(bounds[1:] // SHARD_TOKENS)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+                places = bounds[first : last + 1]
+                index = NeighbourIndex(ids[places[0] : places[-1]], places - places[0])
+                done: list[tuple] = []
+                for doc, start, length in fill_windows(index, lengths[first:last], size - used, size):
+                    at = int(places[doc]) + start
+                    piece = ids[at : at + length].tobytes()
+                    tail.append((keys[first + doc], start, length, int(lengths[first + doc]), sequence, used, piece))
+                    used += length
+                    if used == size:
+                        done += tail
+                        tail, used, sequence = [], 0, sequence + 1
+                yield rows(done)
         if tail:
             yield rows(list(_powers_of_two(tail, used)))
 

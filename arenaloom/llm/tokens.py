@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 # A space followed by more white space or by nothing belongs to a longer run of white space.
 LONG_GAP = r" (?:[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|$)"
 
+# Stands between pieces that are encoded together; no other text gives its last id.
+MARK = " \x01"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -28,7 +31,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts by one tokenizer file; at most ``limit`` distinct pieces are kept between calls."""
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -40,13 +43,30 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
+    def _encode_spaced(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that start with a space and don't hold MARK: many at a time, MARK between them."""
+        joined = ["".join([p + MARK for p in pieces[i : i + 64]]) for i in range(0, len(pieces), 64)]
+        ids = np.frombuffer(b"".join(self._encode(joined)), np.uint32)
+        mark = np.frombuffer(self._encode([MARK])[0], np.uint32)
+        ends = np.flatnonzero(ids == mark[-1]) + 1
+        data = ids.tobytes()
+        starts = [0, *(4 * ends).tolist()]
+        return [data[a:b] for a, b in zip(starts, (4 * (ends - len(mark))).tolist(), strict=False)]
+
     def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces; a word and the punctuation after it are looked up apart."""
         known = self.known
         new = [p for p in pieces if p not in known]
         if len(known) + len(new) > self.limit:
             known.clear()
             new = pieces
-        known.update(zip(new, self._encode(new), strict=True))
+        stems = [s if (s := p.rstrip(".,;:!?"))[-1:].isalnum() else p for p in new]
+        parts = {*stems, *(p[len(s) :] for p, s in zip(new, stems, strict=True))} - known.keys()
+        spaced = [p for p in parts if p[:1] == " " and MARK[1] not in p]
+        known.update(zip(spaced, self._encode_spaced(spaced), strict=True))
+        others = [p for p in parts if p not in known]
+        known.update(zip(others, self._encode(others), strict=True))
+        known.update([(p, known[s] + known[p[len(s) :]]) for p, s in zip(new, stems, strict=True) if s != p])
         return [known[p] for p in pieces]
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
