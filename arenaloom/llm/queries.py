@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom.llm import huffman, language, packing
+from arenaloom.llm import huffman, language, mixing, packing, quality, sharding, simhash
 from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
@@ -46,3 +46,28 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.learn(docs.where(~language.held_out() & F.col("doc_id").isNotNull()))
     found = language.identify(docs, model)
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, with 24 shards of near equal bytes, words and rows."""
+    dealt = sharding.assign_shards(read_raw(spark, root, "documents"), shards=24)
+    law, none = F.lit("bytes"), F.lit(None).cast("int")  # shards are equal in size and aren't kept when their number grows
+    return dealt.select("doc_id", "size", "text_crc32", law.alias("law"), "shard", "slot", none.alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, repeats counted."""
+    mixed = mixing.mix(read_raw(spark, root, "documents"))
+    taken = F.col("copies") * F.col("size") + F.col("extra_words")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rule statistics of every document, and whether the rules and the isolation forest keep it."""
+    return quality.judge(read_raw(spark, root, "documents"), read_raw(spark, root, "labels"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the smallest id among its near copies."""
+    shared_dir(spark)
+    return simhash.near_duplicates(read_raw(spark, root, "documents"))
