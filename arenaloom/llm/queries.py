@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom.llm import huffman, language, mixing, packing, quality, sharding, simhash
+from arenaloom.llm import html, huffman, language, mixing, packing, quality, sharding, simhash, substrings
 from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
@@ -71,3 +71,15 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document, and the smallest id among its near copies."""
     shared_dir(spark)
     return simhash.near_duplicates(read_raw(spark, root, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier document has, too."""
+    left = substrings.remove_repeats(read_raw(spark, root, "documents"), size=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html.extract(read_raw(spark, root, "pages"), keep=("url",))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
