@@ -176,11 +176,15 @@ def best_path(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
     return labels
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text", id_col: str = "doc_id", penalty: float = 12.0) -> DataFrame:
+def identify(
+    docs: DataFrame, model: Model, text: str = "text", id_col: str = "doc_id", penalty: float = 12.0,
+    keep: tuple[str, ...] | list[str] = (),
+) -> DataFrame:
     """Language of every text and of its spans.
 
     Returns one row per document: its id, ``lang_pred``, ``score`` (the share of the words with letters
-    that are in that language) and ``spans`` (first word, end, language; in order, covering all words).
+    that are in that language), ``spans`` (first word, end, language; in order, covering all words) and
+    ``row`` with the columns ``keep``, if there are any.
     A text that is null or has no letter gets ``und`` and score 0, as does any text if the model knows
     no language.  Equal shares go to the language that comes first by name.  Repeated rows are kept.
     """
@@ -214,11 +218,14 @@ def identify(docs: DataFrame, model: Model, text: str = "text", id_col: str = "d
             )
             offsets = pa.array(np.searchsorted(begin, words.bounds).astype(np.int32))
             arrays = [batch.column(0), names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(offsets, spans)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[2:]], ["id", "lang_pred", "score", "spans", *["row"][: bool(keep)]])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
-    return docs.select(F.col(id_col).alias("id"), text).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *([F.struct(*keep).alias("row")] if keep else []))
+    if keep:
+        schema += f", row {rows.schema['row'].dataType.simpleString()}"
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

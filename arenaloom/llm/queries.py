@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom.llm import html, huffman, language, mixing, packing, quality, sharding, simhash, substrings
+from arenaloom.llm import html, huffman, language, mixing, packing, quality, search, sharding, simhash, substrings
 from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
@@ -83,3 +83,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     texts = html.extract(read_raw(spark, root, "pages"), keep=("url",))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents by BM25 for each document whose id is divisible by 100, with its whole text as the query."""
+    docs = read_raw(spark, root, "documents")
+    return search.top_documents(docs, docs.where("doc_id % 100 = 0"), k=10)
