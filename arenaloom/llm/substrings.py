@@ -14,12 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaloom.llm.words import Words, covered, hash_words, mix, split_words, text_pieces, window_names
 
 ROUNDS = 3
+PIECE = 32 << 20  # bytes of text that are compared at once
 
 
 def recompress(names: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,34 +74,47 @@ def window_symbols(names: np.ndarray, words: Words, size: int) -> np.ndarray:
     return out
 
 
-def remove_repeats(docs: DataFrame, size: int = 13, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, size: int = 13, text: str = "text", id_col: str = "doc_id", keep: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
     """Every document without the words that lie in a run of ``size`` words which a document with a
     smaller id has, too.
 
-    Returns the id, ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space.  All
-    runs are judged on the input.  A null text has no words.  A row with a null id is compared with none
-    and stays whole.  Rows with equal ids never count as repeats of each other.  An empty table gives an
-    empty result.
+    Returns the id, ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space, and
+    ``row`` with the columns ``keep``, if there are any.  All runs are judged on the input.  A null text has
+    no words.  A row with a null id is compared with none and stays whole.  Rows with equal ids never
+    count as repeats of each other.  An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    names = f"id {kind}, name bigint"
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    names = f"id {kind}, name bigint, known boolean"
+    row = [F.struct(*keep).alias("row")] if keep else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *row)
     placed = rows.repartition("id")  # the passes below share this one shuffle of the texts
 
-    symbols = rows.mapInArrow(lambda b: _symbols(b, size), names)
-    shared = symbols.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    suspects = placed.join(_lists(symbols.join(shared, "name")), "id", "left")
-    windows = suspects.mapInArrow(lambda b: _windows(b, size), names)
-    earliest = windows.groupBy("name").agg(F.min("id").alias("low"))
-    repeats = windows.join(earliest, "name").where("id > low")
-    found = placed.join(_lists(repeats), "id", "left")
-    result = found.mapInArrow(lambda b: _cut(b, size), f"id {kind}, n_words bigint, n_removed bigint, kept string")
+    # A task settles what it can see itself, and asks about each name once, so a passage that is in
+    # very many documents gives one question from each task.
+    symbols = rows.select("id", "text").mapInArrow(lambda b: _symbols(b, size), names)
+    suspects = placed.join(_lists(symbols, "low < high"), "id", "left")
+    windows = suspects.select("id", "text", "names").mapInArrow(lambda b: _windows(b, size), names)
+    found = placed.join(_lists(windows, "id > low"), "id", "left")
+    carried = f", row {found.schema['row'].dataType.simpleString()}" if keep else ""
+    result = found.mapInArrow(lambda b: _cut(b, size), f"id {kind}, n_words bigint, n_removed bigint, kept string{carried}")
     return result.withColumnRenamed("id", id_col)
 
 
-def _lists(rows: DataFrame) -> DataFrame:
-    """The names of each document, no more than it has words."""
-    return rows.groupBy("id").agg(F.collect_set("name").alias("names"))
+def _lists(rows: DataFrame, condition: str) -> DataFrame:
+    """For each document, the names that are known to count and those for which ``condition`` holds.
+
+    ``low`` and ``high`` are the smallest and largest id of all that asked about a name.  A list is no
+    longer than its document has words.
+    """
+    # What is known needs no comparing, so it is dealt by document and a frequent name fills no task.
+    key = F.when(F.col("known"), F.xxhash64("id")).otherwise(F.col("name"))
+    asked, same = F.when(~F.col("known"), F.col("id")), Window.partitionBy("key")
+    # The key is a name that is asked about; only the others travel beside it.
+    dealt = rows.withColumns({"key": key, "name": F.when(F.col("known"), F.col("name"))})
+    ends = dealt.withColumns({"low": F.min(asked).over(same), "high": F.max(asked).over(same)})
+    return ends.where(f"known or {condition}").groupBy("id").agg(F.collect_set(F.coalesce("name", "key")).alias("names"))
 
 
 def _listed(values: np.ndarray, words: Words, lists: pa.ListArray) -> np.ndarray:
@@ -114,20 +128,35 @@ def _listed(values: np.ndarray, words: Words, lists: pa.ListArray) -> np.ndarray
     return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
 
 
-def _rows(ids: pa.Array, words: Words, values: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-    """A row (id, value) for each chosen word; equal ones side by side count once, and null ids not at all."""
-    places = np.flatnonzero(chosen)
+def _rows(ids: pa.Array, words: Words, values: np.ndarray, chosen: np.ndarray, first_counts: bool) -> pa.RecordBatch:
+    """Rows (id, name, known) for the values of the chosen words; rows without an id have none.
+
+    Of equal names the one with the smallest id is asked about (``known`` is false), and the others are known
+    to have an earlier document.  With ``first_counts`` the first is known as well if it has others.
+    """
+    places = np.flatnonzero(chosen & np.repeat(ids.is_valid().to_numpy(zero_copy_only=False), np.diff(words.bounds)))
     text = np.repeat(np.arange(len(ids)), np.diff(words.bounds))[places]
-    new = (np.diff(values[places], prepend=0) != 0) | (np.diff(text, prepend=-1) != 0)
-    found = pa.RecordBatch.from_arrays([ids.take(pa.array(text[new])), pa.array(values[places][new].view(np.int64))], ["id", "name"])
-    return found.filter(found["id"].is_valid())
+    rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[text]
+    order = np.lexsort((rank, values[places]))
+    name, rank, text = values[places][order], rank[order], text[order]
+    new_name = np.diff(name, prepend=0) != 0
+    new_name[:1] = True
+    new = new_name | (np.diff(rank, prepend=-1) != 0)
+    name, text, first = name[new], text[new], new_name[new]
+    known = ~first
+    if first_counts:
+        several = np.flatnonzero(first & ~np.append(first[1:], True))
+        name, text, known = np.append(name, name[several]), np.append(text, text[several]), np.append(known, np.ones(len(several), bool))
+    order = np.argsort(text, kind="stable")  # equal ids side by side take less room
+    columns = [ids.take(pa.array(text[order])), pa.array(name[order].view(np.int64)), pa.array(known[order])]
+    return pa.RecordBatch.from_arrays(columns, ["id", "name", "known"])
 
 
 def _symbols(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, size=PIECE):
         words = split_words(batch["text"])
         symbols = window_symbols(hash_words(words.distinct)[words.codes], words, size)
-        yield _rows(batch["id"], words, symbols, symbols != 0)
+        yield _rows(batch["id"], words, symbols, symbols != 0, first_counts=True)
 
 
 def _window_names(words: Words, names: np.ndarray, size: int) -> np.ndarray:
@@ -137,12 +166,12 @@ def _window_names(words: Words, names: np.ndarray, size: int) -> np.ndarray:
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Names of the windows that may be in two documents: their symbol is, or they have none."""
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, size=PIECE):
         words = split_words(batch["text"])
         names = hash_words(words.distinct)[words.codes]
         symbols = window_symbols(names, words, size)
         chosen = words.window_starts(size) & ((symbols == 0) | _listed(symbols, words, batch["names"]))
-        yield _rows(batch["id"], words, _window_names(words, names, size), chosen)
+        yield _rows(batch["id"], words, _window_names(words, names, size), chosen, first_counts=False)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -153,4 +182,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
         ends = np.concatenate(([0], np.cumsum(~gone)))[words.bounds]
         kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), words.distinct.take(pa.array(words.codes[~gone])))
         counts = [pa.array(np.diff(words.bounds)), pa.array(words.per_text(gone))]
-        yield pa.RecordBatch.from_arrays([batch["id"], *counts, pc.binary_join(kept, " ")], ["id", "n_words", "n_removed", "kept"])
+        columns, names = [batch["id"], *counts, pc.binary_join(kept, " ")], ["id", "n_words", "n_removed", "kept"]
+        if "row" in batch.schema.names:
+            columns, names = [*columns, batch["row"]], [*names, "row"]
+        yield pa.RecordBatch.from_arrays(columns, names)
