@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from arenaloom.functions.text import col_
 
 # year-month-day with a 4-digit year and 1 or 2 digit month and day; nothing else.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # ISO date-time: date, optionally ' ' or 'T' + HH:mm[:ss], optionally 'Z' or +hh:mm / -hh:mm.
 INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
@@ -41,18 +41,18 @@ def parse_instant(c: Column | str) -> Column:
     zone = F.when(has_sec, F.substring(c, 20, 6)).when(has_time, F.substring(c, 17, 6)).otherwise(F.lit(""))
 
     def field(pos: int, present: Column | None = None) -> Column:
-        v = F.substring(c, pos, 2).cast("int")
+        v = F.substring(c, pos, 2).try_cast("int")
         return v if present is None else F.when(present, v).otherwise(F.lit(0))
 
     offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+        * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
     )
     hour = field(12, has_time)
     minute = field(15, has_time)
     second = field(18, has_sec)
     local = F.try_make_timestamp_ntz(
-        F.substring(c, 1, 4).cast("int"), field(6), field(9), hour, minute, second.cast("decimal(16,6)")
+        F.substring(c, 1, 4).try_cast("int"), field(6), field(9), hour, minute, second.cast("decimal(16,6)")
     )
     ok = c.rlike(INSTANT_PATTERN) & (F.substring(c, 1, 4) != "0000") & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, F.timestamp_add("MINUTE", -offset_min, local))

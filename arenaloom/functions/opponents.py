@@ -91,7 +91,7 @@ def score_value(s: Column) -> Column:
     return F.coalesce(
         F.when(kind(s) == "BOOLEAN", F.when(F.try_variant_get(s, "$", "boolean"), 1).otherwise(0))
         .when(is_number(s), F.try_variant_get(s, "$", "int"))
-        .when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int")),
+        .when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int")),
         F.lit(0),
     )
 

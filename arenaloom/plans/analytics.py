@@ -91,14 +91,17 @@ def weighted_team_points(series: DataFrame, tournaments: DataFrame) -> DataFrame
     )
 
 
-def approx_distinct_opponents(series: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct opponents per team (HyperLogLog++; exact-ish for small counts)."""
+def approx_distinct_opponents(series: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct opponents per team.
+
+    A sketch of 2 ** ``lg_buckets`` buckets (under 1% standard error) that stays small for few opponents.
+    """
     s = series.where(F.col("team1_id") != F.col("team2_id"))
     pairs = s.select(F.col("team1_id").alias("team_id"), F.col("team2_id").alias("opp")).unionByName(
         s.select(F.col("team2_id").alias("team_id"), F.col("team1_id").alias("opp"))
     )
     teams = team_appearances(series).select("team_id").distinct()
-    est = pairs.groupBy("team_id").agg(F.approx_count_distinct("opp", relative_sd).alias("opponents"))
+    est = pairs.groupBy("team_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("opp", lg_buckets)).alias("opponents"))
     return teams.join(est, "team_id", "left").select(
         "team_id", F.coalesce("opponents", F.lit(0)).cast("bigint").alias("opponents")
     )

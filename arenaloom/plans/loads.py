@@ -174,6 +174,16 @@ def refreshed_games(game_config: DataFrame) -> DataFrame:
     return game_config.where(F.col("wiki").isNotNull()).select("game_id").distinct()
 
 
+def complete_squads(extracts: DataFrame, game_config: DataFrame) -> DataFrame:
+    """Games whose rosters may be replaced: the latest squad extract of their wiki isn't incomplete.
+
+    ``extracts`` has one row per paged fetch, with ``endpoint``, ``wiki`` and ``complete``.
+    """
+    latest = extracts.where("endpoint = 'squadplayer'").groupBy("wiki").agg(F.max_by("complete", "extract_id").alias("complete"))
+    failed = latest.where("not complete").select("wiki")
+    return refreshed_games(game_config.join(failed, "wiki", "left_anti"))
+
+
 def load_rosters(
     raw_squad: DataFrame,
     game_config: DataFrame,
@@ -187,7 +197,7 @@ def load_rosters(
     Every named team is upserted with is_disbanded false; every member with a handle,
     staff included, is upserted as an active player; non-staff members with a valid join
     date become roster rows.  Roster rows of ``complete_games`` (default: every game with
-    a wiki) are replaced by the new set; other games keep theirs.
+    a wiki) are replaced by the new set; other games keep theirs, overwritten by new rows of the same key.
     """
     squad = normalize_squad(raw_squad, game_config)
     new_teams = M.patch(conform_table(teams, "teams"), squad_team_upserts(squad), ["team_name", "game_id"],
@@ -200,6 +210,7 @@ def load_rosters(
     # Roster rows belong to a game through their team.
     target_games = target.join(new_teams.select("team_id", "game_id"), "team_id", "left")
     kept = target_games.join(scope.select("game_id"), "game_id", "left_anti").select(*target.columns)
+    kept = kept.join(rows.select("roster_id"), "roster_id", "left_anti").select(*target.columns)
     return new_teams, new_players, kept.unionByName(rows)
 
 
@@ -350,9 +361,9 @@ def load_tournament_placements(
     t = tournaments.select("tournament_name", "game_id", "start_date", "tournament_id")
     tm = teams.select("team_name", "game_id", "team_id")
     p = p.join(t, ["tournament_name", "game_id", "start_date"]).join(tm, ["team_name", "game_id"])
-    single = F.regexp_extract("placement", r"^([0-9]+)$", 1)
-    lo = F.regexp_extract("placement", r"^([0-9]+)-([0-9]+)$", 1)
-    hi = F.regexp_extract("placement", r"^([0-9]+)-([0-9]+)$", 2)
+    single = F.regexp_extract("placement", r"^([0-9]+)\z", 1)
+    lo = F.regexp_extract("placement", r"^([0-9]+)-([0-9]+)\z", 1)
+    hi = F.regexp_extract("placement", r"^([0-9]+)-([0-9]+)\z", 2)
     p = p.withColumns(
         {
             "numeric_placement_lower": F.when(single != "", single).when(lo != "", lo).try_cast("int"),

@@ -9,8 +9,8 @@ not the whole chain) and keeps every plan small.
   is simply redone (writes overwrite, so nothing is duplicated).
 * Idempotence: outputs depend only on the inputs, so running twice gives the same tables.
 * Location: under the shared folder named by ``spark.checkpoint.dir``, in a directory
-  keyed by the input root, the ``as_of`` instants and the library code, so a changed
-  input or library never reuses stale tables.
+  keyed by the landed files (path, size and time of change), the ``as_of`` instants and the
+  library code, so a changed input or library never reuses stale tables.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arenaloom import settings
 from arenaloom.operators.resolve import prepare_matches, validate_matches
 from arenaloom.plans import loads as L
-from arenaloom.sources.raw import Landing
+from arenaloom.sources.raw import RAW_TABLES, Landing, table_path
 from arenaloom.schemas import TABLES
+from arenaloom.sources.pages import assemble_extract
 from arenaloom.session import shared_dir
 from arenaloom.sources.tables import read_table
 
@@ -54,15 +55,36 @@ def _is_local_path(root: str) -> bool:
     return "://" not in root or root.startswith("file:")
 
 
+def landed_files(spark: SparkSession, root: str) -> list[str]:
+    """Path, size and time of change of every file of the landed tables, in order."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
+def stream_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the stream that follows ``root``: it stays when files land, so the stream resumes."""
+    src = os.path.abspath(root) if _is_local_path(root) else root
+    key = f"{src}|{_code_fingerprint()}"
+    return f"{shared_dir(spark)}/arenaloom-stream/{hashlib.md5(key.encode()).hexdigest()[:16]}"
+
+
 def warehouse_dir(
     spark: SparkSession,
     root: str,
     as_of_day: _dt.date = settings.AS_OF_DAY,
     as_of: _dt.datetime = settings.AS_OF_INSTANT,
 ) -> str:
-    """Deterministic output folder of a refresh of ``root``."""
-    src = os.path.abspath(root) if _is_local_path(root) else root
-    key = "|".join([src, as_of_day.isoformat(), as_of.isoformat(), _code_fingerprint()])
+    """Output folder of a refresh of ``root``: another one once any landed file has changed."""
+    key = "|".join([*landed_files(spark, root), as_of_day.isoformat(), as_of.isoformat(), _code_fingerprint()])
     return f"{shared_dir(spark)}/arenaloom-warehouse/{hashlib.md5(key.encode()).hexdigest()[:16]}"
 
 
@@ -129,6 +151,7 @@ def refresh_warehouse(
     step_seconds: dict[str, float] = {}
 
     game_config = raw.game_config
+    has_pages = _hadoop_exists(spark, table_path(root, "landed_pages"))
 
     if not _done(spark, target, ["games"]):
         games = L.ensure_loaded_games(L.seed_games(game_config, stored("games")), game_config)
@@ -145,7 +168,8 @@ def refresh_warehouse(
 
     if not _done(spark, target, ["teams", "players", "team_rosters"]):
         teams, players, rosters = L.load_rosters(
-            raw.raw_squad, game_config, out("teams_loaded"), out("players_loaded"), stored("team_rosters")
+            raw.raw_squad, game_config, out("teams_loaded"), out("players_loaded"), stored("team_rosters"),
+            L.complete_squads(assemble_extract(raw.landed_pages)[0], game_config) if prev and has_pages else None,
         )
         write(teams, "teams")
         write(players, "players")

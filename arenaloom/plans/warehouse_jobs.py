@@ -131,16 +131,14 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_reject_report(spark: SparkSession, root: str) -> DataFrame:
-    nm = normalized_matches(spark, root).select("src_seq", "game_id", "match2id", "reject_reason")
-    winners = _per_game_winners(nm).select("src_seq", F.lit(True).alias("_won"))
-    outcome = F.coalesce(
-        F.col("reject_reason"), F.when(F.col("_won"), F.lit("accepted")).otherwise(F.lit("duplicate"))
-    )
-    return (
-        nm.join(winners, "src_seq", "left")
-        .groupBy("game_id", outcome.alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    """Finished matches per game and outcome; of a match's accepted rows all but one are duplicates."""
+    per_match = normalized_matches(spark, root).groupBy("game_id", "match2id", "reject_reason").count()
+    accepted = F.col("reject_reason").isNull()
+    outcomes = F.array(
+        F.struct(F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"), F.when(accepted, 1).otherwise(F.col("count")).alias("n")),
+        F.struct(F.lit("duplicate").alias("outcome"), F.when(accepted, F.col("count") - 1).otherwise(0).alias("n")),
     )
+    return per_match.select("game_id", F.inline(outcomes)).where("n > 0").groupBy("game_id", "outcome").agg(F.sum("n").alias("rows"))
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -151,11 +149,14 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     r = Landing(spark, root)
     gc = r.game_config
 
-    def counts(endpoint: str, fetched: DataFrame, kept: DataFrame, accepted: DataFrame, keys: list[str]) -> DataFrame:
+    def counts(
+        endpoint: str, fetched: DataFrame, kept: DataFrame, accepted: DataFrame, keys: list[str], stored: DataFrame | None = None
+    ) -> DataFrame:
+        """``stored``: the written rows, where a key of one game can give way to another game's."""
         f = fetched.groupBy("game_id").agg(F.count(F.lit(1)).alias("fetched"))
         k = kept.groupBy("game_id").agg(F.count(F.lit(1)).alias("kept"))
         a = accepted.groupBy("game_id").agg(F.count(F.lit(1)).alias("accepted"))
-        w = accepted.select("game_id", *keys).distinct().groupBy("game_id").agg(F.count(F.lit(1)).alias("written"))
+        w = (stored or accepted.select("game_id", *keys).distinct()).groupBy("game_id").agg(F.count(F.lit(1)).alias("written"))
         z = F.lit(0)
         return (
             f.join(k, "game_id", "left").join(a, "game_id", "left").join(w, "game_id", "left")
@@ -186,7 +187,8 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     squads = counts("squadplayer", known(r.raw_squad), squad, roster, ["team_id", "player_id", "join_date"])
     nm = normalized_matches(spark, root)
-    matches = counts("match", known(r.raw_matches), nm, nm.where(F.col("reject_reason").isNull()), ["match2id"])
+    matches = counts("match", known(r.raw_matches), nm, nm.where(F.col("reject_reason").isNull()), ["match2id"],
+                     stored=_wh(spark, root).match_series.select("game_id"))
     per_game = teams.unionByName(players).unionByName(tours).unionByName(squads).unionByName(matches)
     metrics = ["fetched", "filtered", "rejected", "folded", "written"]
     # One rollup over the per-game rows (a handful per endpoint) gives both the per-game

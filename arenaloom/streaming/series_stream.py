@@ -55,15 +55,16 @@ def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(out)
 
 
-def latest_state(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The merged series state from every batch before ``before`` (all when None).
+def latest_state(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame | None:
+    """The merged series state from every batch, or from those up to ``upto``.
 
-    Reads the newest base before ``before`` and the deltas after that base.
+    Reads the newest base and the deltas after it.  With ``upto`` only bases of earlier batches
+    count, so a replayed batch never reads the base that it writes.
     """
-    bases = [v for v in committed_versions(spark, f"{target}/base", "v") if before is None or v < before]
+    bases = [v for v in committed_versions(spark, f"{target}/base", "v") if upto is None or v < upto]
     base = bases[-1] if bases else -1
     deltas = [
-        b for b in committed_versions(spark, f"{target}/delta", "b") if b > base and (before is None or b < before)
+        b for b in committed_versions(spark, f"{target}/delta", "b") if b > base and (upto is None or b <= upto)
     ]
     paths = ([f"{target}/base/v={base}"] if bases else []) + [f"{target}/delta/b={b}" for b in deltas]
     if not paths:
@@ -128,7 +129,7 @@ def start_match_series_stream(
         finally:
             prepared.unpersist()
         if (batch_id + 1) % compact_every == 0:
-            state = latest_state(spark, target, before=batch_id + 1)
+            state = latest_state(spark, target, upto=batch_id)
             if state is not None:
                 state.write.mode("overwrite").parquet(f"{target}/base/v={batch_id}")
 
@@ -153,14 +154,15 @@ def daily_series(series: DataFrame) -> DataFrame:
 def stream_match_series(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed match records of ``root`` into match_series and return the table.
 
-    Dimensions come from the root's refreshed warehouse; stream state and output live
-    beside it, so calling this again resumes from the checkpoint instead of starting over.
+    Dimensions come from the root's refreshed warehouse.  The stream's state and output have a
+    folder of their own that outlives a refresh, so calling this again resumes from the checkpoint.
     """
-    from arenaloom.plans.warehouse import open_warehouse
+    from arenaloom.plans.warehouse import open_warehouse, stream_dir
     from arenaloom.sources.raw import read_raw, table_path
 
     wh = open_warehouse(spark, root)
-    target = f"{wh.path}/stream/match_series"
+    folder = stream_dir(spark, root)
+    target = f"{folder}/match_series"
     q = start_match_series_stream(
         spark,
         table_path(root, "raw_matches"),
@@ -168,7 +170,7 @@ def stream_match_series(spark: SparkSession, root: str) -> DataFrame:
         wh.teams,
         wh.tournaments,
         target,
-        f"{wh.path}/stream/_checkpoint",
+        f"{folder}/_checkpoint",
     )
     q.awaitTermination()
     return current_match_series(spark, target)
