@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from arenaloom.llm.words import Words, covered, hash_words, mix, split_words, text_pieces, window_names
 
 ROUNDS = 3
-PIECE = 32 << 20  # bytes of text that are compared at once
+PIECE = 16 << 20  # bytes of text that are compared at once
 
 
 def recompress(names: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
