@@ -4,7 +4,9 @@ Rounds of recompression replace runs of equal symbols and pairs of neighbours by
 symbol's name is a hash of what it stands for, so equal passages get equal symbols in every document,
 wherever they are.  A symbol is settled by the words near it: whatever surrounds a window of words, the
 symbols settled inside it are the same.  So a window can repeat only if its symbol is in two documents.
-That is counted first; only windows with a shared symbol are then compared as a whole.
+Neighbouring windows with one symbol form a passage.  Passages are compared first: one that an earlier
+document has, too, is settled as a whole, and so is one whose symbol is in no other passage.  Only the
+windows of the others are then compared one by one.
 """
 
 from __future__ import annotations
@@ -86,35 +88,51 @@ def remove_repeats(
     count as repeats of each other.  An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    names = f"id {kind}, name bigint, known boolean"
     row = [F.struct(*keep).alias("row")] if keep else []
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *row)
     placed = rows.repartition("id")  # the passes below share this one shuffle of the texts
 
     # A task settles what it can see itself, and asks about each name once, so a passage that is in
     # very many documents gives one question from each task.
-    symbols = rows.select("id", "text").mapInArrow(lambda b: _symbols(b, size), names)
-    suspects = placed.join(_lists(symbols, "low < high"), "id", "left")
-    windows = suspects.select("id", "text", "names").mapInArrow(lambda b: _windows(b, size), names)
-    found = placed.join(_lists(windows, "id > low"), "id", "left")
+    passages = rows.select("id", "text").mapInArrow(lambda b: _passages(b, size), f"id {kind}, key bigint, passage bigint")
+    settled = placed.join(_compare_passages(passages), "id", "left")
+    windows = settled.select("id", "text", "open").mapInArrow(lambda b: _windows(b, size), f"id {kind}, name bigint, known boolean")
+    found = settled.drop("open").join(_compare_windows(windows), "id", "left")
     carried = f", row {found.schema['row'].dataType.simpleString()}" if keep else ""
     result = found.mapInArrow(lambda b: _cut(b, size), f"id {kind}, n_words bigint, n_removed bigint, kept string{carried}")
     return result.withColumnRenamed("id", id_col)
 
 
-def _lists(rows: DataFrame, condition: str) -> DataFrame:
-    """For each document, the names that are known to count and those for which ``condition`` holds.
+def _compare_passages(rows: DataFrame) -> DataFrame:
+    """For each document, the passages that an earlier one has (``gone``) and those whose windows must be
+    compared (``open``), because other passages share their symbol.
 
-    ``low`` and ``high`` are the smallest and largest id of all that asked about a name.  A list is no
-    longer than its document has words.
+    Each list is no longer than its document has words.
     """
-    # What is known needs no comparing, so it is dealt by document and a frequent name fills no task.
-    key = F.when(F.col("known"), F.xxhash64("id")).otherwise(F.col("name"))
+    # What is known to be gone has no key; it is dealt by document, so a frequent passage fills no task.
+    known = F.col("key").isNull()
+    dealt = rows.select("id", "passage", known.alias("known"), F.coalesce("key", F.xxhash64("id")).alias("key"))
+    dealt = dealt.repartition("key")  # one shuffle for both windows below
     asked, same = F.when(~F.col("known"), F.col("id")), Window.partitionBy("key")
+    ends = dealt.withColumn("first", F.min(asked).over(Window.partitionBy("key", "passage"))).withColumns(
+        {"low": F.min(asked).over(same), "high": F.max(asked).over(same), "one": F.min("passage").over(same), "other": F.max("passage").over(same)}
+    )
+    gone = F.col("known") | (F.col("id") > F.col("first"))
+    shared = F.col("passage").isNull() | ((F.col("low") < F.col("high")) & (F.col("one") < F.col("other")))
+    judged = ends.select("id", F.coalesce("passage", "key").alias("passage"), gone.alias("gone"), shared.alias("shared"))
+    return judged.where("gone or shared").groupBy("id").agg(
+        F.collect_set(F.when(F.col("gone"), F.col("passage"))).alias("gone"),
+        F.collect_set(F.when(~F.col("gone"), F.col("passage"))).alias("open"),
+    )
+
+
+def _compare_windows(rows: DataFrame) -> DataFrame:
+    """For each document, the names of its windows that an earlier one has."""
     # The key is a name that is asked about; only the others travel beside it.
+    key = F.when(F.col("known"), F.xxhash64("id")).otherwise(F.col("name"))
     dealt = rows.withColumns({"key": key, "name": F.when(F.col("known"), F.col("name"))})
-    ends = dealt.withColumns({"low": F.min(asked).over(same), "high": F.max(asked).over(same)})
-    return ends.where(f"known or {condition}").groupBy("id").agg(F.collect_set(F.coalesce("name", "key")).alias("names"))
+    low = F.min(F.when(~F.col("known"), F.col("id"))).over(Window.partitionBy("key"))
+    return dealt.withColumn("low", low).where("known or id > low").groupBy("id").agg(F.collect_set(F.coalesce("name", "key")).alias("names"))
 
 
 def _listed(values: np.ndarray, words: Words, lists: pa.ListArray) -> np.ndarray:
@@ -128,57 +146,102 @@ def _listed(values: np.ndarray, words: Words, lists: pa.ListArray) -> np.ndarray
     return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
 
 
-def _rows(ids: pa.Array, words: Words, values: np.ndarray, chosen: np.ndarray, first_counts: bool) -> pa.RecordBatch:
-    """Rows (id, name, known) for the values of the chosen words; rows without an id have none.
+def _window_names(words: Words, names: np.ndarray, size: int) -> np.ndarray:
+    """The name of the window that starts at each word, whether or not it ends in the same text."""
+    return np.append(window_names(names, size), np.zeros(min(size - 1, len(names)), np.uint64))
 
-    Of equal names the one with the smallest id is asked about (``known`` is false), and the others are known
-    to have an earlier document.  With ``first_counts`` the first is known as well if it has others.
-    """
+
+def _in_passages(words: Words, names: np.ndarray, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symbol and passage of the window that starts at each word; 0 where no symbol is settled inside it."""
+    symbols = window_symbols(names, words, size)
+    new = np.diff(symbols, prepend=0) != 0
+    new[:1] = True
+    starts = np.flatnonzero(new)
+    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
+    starts = np.flatnonzero(place % size == 0)  # so the first and the last window hold all of its words
+    length = np.diff(starts, append=len(symbols))
+    passages = np.repeat(mix(windows[starts], windows[starts + length - 1], length.astype(np.uint64)), length)
+    return symbols, np.where(symbols != 0, passages, np.uint64(0))
+
+
+def _places(ids: pa.Array, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen words of texts with an id, the text of each and the rank of its id."""
     places = np.flatnonzero(chosen & np.repeat(ids.is_valid().to_numpy(zero_copy_only=False), np.diff(words.bounds)))
     text = np.repeat(np.arange(len(ids)), np.diff(words.bounds))[places]
-    rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[text]
-    order = np.lexsort((rank, values[places]))
-    name, rank, text = values[places][order], rank[order], text[order]
-    new_name = np.diff(name, prepend=0) != 0
-    new_name[:1] = True
-    new = new_name | (np.diff(rank, prepend=-1) != 0)
-    name, text, first = name[new], text[new], new_name[new]
-    known = ~first
-    if first_counts:
-        several = np.flatnonzero(first & ~np.append(first[1:], True))
-        name, text, known = np.append(name, name[several]), np.append(text, text[several]), np.append(known, np.ones(len(several), bool))
-    order = np.argsort(text, kind="stable")  # equal ids side by side take less room
-    columns = [ids.take(pa.array(text[order])), pa.array(name[order].view(np.int64)), pa.array(known[order])]
-    return pa.RecordBatch.from_arrays(columns, ["id", "name", "known"])
-
-
-def _symbols(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches, size=PIECE):
-        words = split_words(batch["text"])
-        symbols = window_symbols(hash_words(words.distinct)[words.codes], words, size)
-        yield _rows(batch["id"], words, symbols, symbols != 0, first_counts=True)
+    return places, text, pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[text]
 
 
-def _window_names(words: Words, names: np.ndarray, size: int) -> np.ndarray:
-    """The name of the window that starts at each word, whether or not it ends in the same text."""
-    return np.append(window_names(names, size), np.zeros(min(size - 1, len(names)), np.uint64))
+def _changes(*sorted_values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it in any of the arrays."""
+    new = np.ones(len(sorted_values[0]), bool)
+    new[1:] = np.logical_or.reduce([v[1:] != v[:-1] for v in sorted_values])
+    return new
+
+
+def _passages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows (id, key, passage) for the passages of each document.
+
+    Of equal passages the one with the smallest id asks, and the others, known to be gone, have no key.
+    The key is the passage's symbol.  If that has over two passages here, two ask for it, which shows that it
+    is shared, and the others ask for themselves: the passage is the key, and null stands in its place.
+    """
+    for batch in text_pieces(batches, size=PIECE):
+        ids, words = batch["id"], split_words(batch["text"])
+        names = hash_words(words.distinct)[words.codes]
+        symbols, passages = _in_passages(words, names, _window_names(words, names, size), size)
+        places, text, rank = _places(ids, words, (passages != 0) & (np.diff(passages, prepend=0) != 0))
+        symbol, passage = symbols[places], passages[places]
+        order = np.lexsort((rank, passage, symbol))
+        order = order[_changes(symbol[order], passage[order], rank[order])]
+        first = _changes(symbol[order], passage[order])
+        gone, asks = order[~first], order[first]
+        asks = asks[np.lexsort((rank[asks], symbol[asks]))]
+        begins = _changes(symbol[asks])
+        ends = begins | np.append(begins[1:], True)[: len(begins)]
+        rows = np.concatenate((gone, asks))
+        key = np.concatenate((passage[gone], np.where(ends, symbol[asks], passage[asks])))
+        no_key = np.arange(len(rows)) < len(gone)
+        no_passage = np.concatenate((np.zeros(len(gone), bool), ~ends))
+        order = np.argsort(text[rows], kind="stable")  # equal ids side by side take less room
+        columns = [
+            ids.take(pa.array(text[rows][order])),
+            pa.array(key[order].view(np.int64), mask=no_key[order]),
+            pa.array(passage[rows][order].view(np.int64), mask=no_passage[order]),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "key", "passage"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Names of the windows that may be in two documents: their symbol is, or they have none."""
+    """Rows (id, name, known) for the windows of open passages and those without a symbol.
+
+    Of equal names the one with the smallest id is asked about (``known`` is false), and the others are known
+    to have an earlier document.
+    """
     for batch in text_pieces(batches, size=PIECE):
-        words = split_words(batch["text"])
+        ids, words = batch["id"], split_words(batch["text"])
         names = hash_words(words.distinct)[words.codes]
-        symbols = window_symbols(names, words, size)
-        chosen = words.window_starts(size) & ((symbols == 0) | _listed(symbols, words, batch["names"]))
-        yield _rows(batch["id"], words, _window_names(words, names, size), chosen, first_counts=False)
+        windows = _window_names(words, names, size)
+        _, passages = _in_passages(words, names, windows, size)
+        chosen = words.window_starts(size) & ((passages == 0) | _listed(passages, words, batch["open"]))
+        places, text, rank = _places(ids, words, chosen)
+        name = windows[places]
+        order = np.lexsort((rank, name))
+        order = order[_changes(name[order], rank[order])]
+        known = ~_changes(name[order])
+        by_text = np.argsort(text[order], kind="stable")
+        order, known = order[by_text], known[by_text]
+        columns = [ids.take(pa.array(text[order])), pa.array(name[order].view(np.int64)), pa.array(known)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "name", "known"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches):
         words = split_words(batch["text"])
-        windows = _window_names(words, hash_words(words.distinct)[words.codes], size)
-        gone = covered(words.window_starts(size) & _listed(windows, words, batch["names"]), size)
+        names = hash_words(words.distinct)[words.codes]
+        windows = _window_names(words, names, size)
+        _, passages = _in_passages(words, names, windows, size)
+        repeated = _listed(windows, words, batch["names"]) | _listed(passages, words, batch["gone"])
+        gone = covered(words.window_starts(size) & repeated, size)
         ends = np.concatenate(([0], np.cumsum(~gone)))[words.bounds]
         kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), words.distinct.take(pa.array(words.codes[~gone])))
         counts = [pa.array(np.diff(words.bounds)), pa.array(words.per_text(gone))]
