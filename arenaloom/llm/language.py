@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenaloom.llm.words import Words, split_words, text_pieces
+from arenaloom.llm.words import Words, carry, split_words, text_pieces
 
 # First code point of each range of one script; "" covers digits, signs and what has no script of its own.
 SCRIPT_RANGES = {
@@ -195,7 +195,7 @@ def identify(
         model = shared.value
         names = pa.array([*model.languages, UNDETERMINED])
         known = len(model.languages)
-        for batch in text_pieces(batches, size=16 << 20):
+        for batch in text_pieces(batches):
             words = split_words(batch.column(1))
             shares = np.zeros((batch.num_rows, known + 1))
             labels = np.full(len(words.codes), known, np.uint8)
@@ -218,14 +218,14 @@ def identify(
             )
             offsets = pa.array(np.searchsorted(begin, words.bounds).astype(np.int32))
             arrays = [batch.column(0), names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(offsets, spans)]
-            yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[2:]], ["id", "lang_pred", "score", "spans", *["row"][: bool(keep)]])
+            if keep:
+                arrays.append(pa.StructArray.from_arrays([batch[c] for c in carried], names=list(keep)))
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "lang_pred", "score", "spans", "row"][: len(arrays)])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *([F.struct(*keep).alias("row")] if keep else []))
-    if keep:
-        schema += f", row {rows.schema['row'].dataType.simpleString()}"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    rows, carried, row = carry(docs, id_col, text, keep)
+    return rows.mapInArrow(run, schema + row).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

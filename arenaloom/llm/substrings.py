@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenaloom.llm.words import Words, covered, hash_words, mix, split_words, text_pieces, window_names
+from arenaloom.llm.words import Words, carry, covered, hash_words, mix, split_words, text_pieces, window_names
 
 ROUNDS = 3
 PIECE = 16 << 20  # bytes of text that are compared at once
@@ -88,18 +88,18 @@ def remove_repeats(
     count as repeats of each other.  An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    row = [F.struct(*keep).alias("row")] if keep else []
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *row)
-    placed = rows.repartition("id")  # the passes below share this one shuffle of the texts
+    rows, carried, row = carry(docs, id_col, text, keep)
+    placed = rows.repartition("id")
 
     # A task settles what it can see itself, and asks about each name once, so a passage that is in
     # very many documents gives one question from each task.
     passages = rows.select("id", "text").mapInArrow(lambda b: _passages(b, size), f"id {kind}, key bigint, passage bigint")
     settled = placed.join(_compare_passages(passages), "id", "left")
-    windows = settled.select("id", "text", "open").mapInArrow(lambda b: _windows(b, size), f"id {kind}, name bigint, known boolean")
-    found = settled.drop("open").join(_compare_windows(windows), "id", "left")
-    carried = f", row {found.schema['row'].dataType.simpleString()}" if keep else ""
-    result = found.mapInArrow(lambda b: _cut(b, size), f"id {kind}, n_words bigint, n_removed bigint, kept string{carried}")
+    # Both passes below take all columns, so that they share one shuffle of the texts and one of the lists.
+    windows = settled.mapInArrow(lambda b: _windows(b, size), f"id {kind}, name bigint, known boolean")
+    found = settled.join(_compare_windows(windows), "id", "left")
+    schema = f"id {kind}, n_words bigint, n_removed bigint, kept string{row}"
+    result = found.mapInArrow(lambda b: _cut(b, size, carried, list(keep)), schema)
     return result.withColumnRenamed("id", id_col)
 
 
@@ -234,7 +234,7 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays(columns, ["id", "name", "known"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], size: int, carried: list[str], keep: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches):
         words = split_words(batch["text"])
         names = hash_words(words.distinct)[words.codes]
@@ -246,6 +246,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
         kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), words.distinct.take(pa.array(words.codes[~gone])))
         counts = [pa.array(np.diff(words.bounds)), pa.array(words.per_text(gone))]
         columns, names = [batch["id"], *counts, pc.binary_join(kept, " ")], ["id", "n_words", "n_removed", "kept"]
-        if "row" in batch.schema.names:
-            columns, names = [*columns, batch["row"]], [*names, "row"]
+        if keep:
+            columns.append(pa.StructArray.from_arrays([batch[c] for c in carried], names=keep))
+            names.append("row")
         yield pa.RecordBatch.from_arrays(columns, names)

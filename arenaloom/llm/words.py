@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,6 +39,19 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: int = 1, size: int =
         cuts = np.flatnonzero(np.diff(total // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # workers live on, and the JVM beside them needs the memory
+
+
+def carry(docs: DataFrame, id_col: str, text: str, keep: tuple[str, ...] | list[str]) -> tuple[DataFrame, list[str], str]:
+    """Rows with ``id``, ``text`` and the columns to keep, under names that don't clash.
+
+    The text is there once, even if it is to be kept.  Also returns the name of each column of ``keep``
+    and, for a schema, the type of a ``row`` of them; both are empty if there are none.
+    """
+    names = ["text" if c == text else f"keep_{i}" for i, c in enumerate(keep)]
+    others = [F.col(c).alias(name) for c, name in zip(keep, names, strict=True) if name != "text"]
+    kind = docs.select(F.struct(*keep).alias("row")).schema["row"].dataType.simpleString() if keep else ""
+    return docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *others), names, kind and f", row {kind}"
 
 
 class Words(NamedTuple):

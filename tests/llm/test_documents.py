@@ -244,3 +244,11 @@ def test_search_finds_the_best_of_all(docs, rows, none):
             want = sorted((s for _, doc in corpus if (s := score(query, doc)) > 0), reverse=True)[:4]
             assert np.allclose([r.score for r in sorted(found.get(i, []), key=lambda r: r.rank)], want)
     assert search.top_documents(none, docs).count() == search.top_documents(docs, none).count() == 0
+
+
+@pytest.mark.parametrize("columns", [["text", "id", "doc_id", "row"], ["lang"]])
+def test_kept_columns_come_back_unchanged(docs, rows, columns):
+    model = language.learn(docs)
+    want = Counter(map(tuple, docs.select(columns).collect()))
+    for found in (language.identify(docs, model, keep=columns), substrings.remove_repeats(docs, keep=columns)):
+        assert Counter(map(tuple, found.select("row.*").collect())) == want
