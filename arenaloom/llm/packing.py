@@ -1,14 +1,19 @@
 """Pack documents into training sequences beside their lexical neighbours.
 
-Documents are taken in shards of a bounded number of tokens.  Each shard gets a BM25 inverted index
-over token ids.  A window starts with a seed document and is filled with the seed's best unused
+Document counts of all tokens are taken over the whole corpus.  By them, each document is named after the
+tokens that tell most about it, and a sort by these names brings documents that share rare tokens together
+from wherever they are.  The sorted documents are taken in shards of a bounded number of tokens.  Each shard
+gets a BM25 inverted index over token ids.  A window starts with a seed document and is filled with the seed's best unused
 neighbours; a document that doesn't fit is cut, and its rest is the seed of the next window.  So all
 windows are full but the last of a partition, which is cut into sequences of a power of two tokens.
 """
 
 from __future__ import annotations
 
+import operator
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +23,56 @@ from pyspark.sql import functions as F
 
 from arenaloom.llm.tokens import encoder
 from arenaloom.llm.words import text_pieces
+from arenaloom.session import shared_dir
 
 SHARD_TOKENS = 1 << 20
+PARTITION_SHARDS = 4
+
+
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents."""
+
+    docs: int
+    tokens: int
+    df: np.ndarray  # documents that have each token
+
+    def idf(self) -> np.ndarray:
+        return np.log((self.docs - self.df + 0.5) / (self.df + 0.5))
+
+
+def token_uses(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, token and number of uses for each distinct token of each document, in this order."""
+    keys = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds)) | ids
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys))
+
+
+def telling_tokens(ids: np.ndarray, bounds: np.ndarray, corpus: Corpus, count: int = 2) -> list[np.ndarray]:
+    """The ``count`` tokens of each document that are frequent in it and rare elsewhere, the best first.
+
+    A token that no other document has brings none together, so it comes after all others.
+    """
+    doc, token, uses = token_uses(ids, bounds)
+    weight = np.where(corpus.df > 1, corpus.idf(), -np.inf)[token] * uses
+    starts = np.flatnonzero(np.diff(doc, prepend=-1))
+    found = []
+    for _ in range(count):
+        best = np.flatnonzero(weight == np.maximum.reduceat(weight, starts)[doc]) if len(doc) else doc
+        best = best[np.flatnonzero(np.diff(doc[best], prepend=-1))]
+        found.append(token[best])
+        weight[best] = -np.inf
+    return found
 
 
 class NeighbourIndex:
     """Inverted index of a shard's documents, with the BM25 weight of each token in each document.
 
-    A token in more than half of the documents has a BM25 weight of zero at most and is left out.
+    A token in more than half of the corpus has a BM25 weight of zero at most and is left out.  Without
+    ``corpus``, the shard's documents are all that there are.
     """
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, corpus: Corpus | None = None, k1: float = 1.2, b: float = 0.75):
         self.size = n = len(bounds) - 1
         lengths = np.diff(bounds)
         keys = np.sort(ids.astype(np.int64) * n + np.repeat(np.arange(n), lengths))
@@ -37,8 +81,9 @@ class NeighbourIndex:
         term, doc = np.divmod(keys[first], n)
         starts = np.flatnonzero(np.diff(term, prepend=-1))
         df = np.diff(starts, append=len(term))
-        idf = np.log((n - df + 0.5) / (df + 0.5))
-        norm = k1 * (1 - b + b * lengths / max(lengths.mean(), 1)) if n else lengths
+        corpus = corpus or Corpus(n, len(ids), np.bincount(term[starts], df))
+        idf = corpus.idf()[term[starts]]
+        norm = k1 * (1 - b + b * lengths * corpus.docs / max(corpus.tokens, 1))
         rare = np.repeat(idf > 0, df)
         weights = (np.repeat(idf, df) * uses * (k1 + 1) / (uses + norm[doc]))[rare]
         self.doc, self.weight = doc[rare], weights
@@ -102,11 +147,44 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, text: s
     last few of a partition, which have a power of two, so none needs padding.  Repeated rows and null
     ids are packed like any others; an empty table gives no rows.
 
-    One pass without a shuffle: a partition's documents are neighbours of each other only.
+    The ids are written to the shared folder and shuffled once.  A document's neighbours are sought in its
+    shard, which has the documents that share its most telling tokens.
     """
+    spark = docs.sparkSession
+    path = f"{shared_dir(spark)}/arenaloom-packing-{uuid.uuid4().hex}"
+    kind = docs.schema[id_col].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of each document, and at the end a row with what this partition adds to the corpus."""
         encode_texts = encoder(tokenizer)
+        seen = np.zeros(2 + max(encode_texts.tokenizer.get_vocab_size(), end_id + 1), np.int64)
+        none = None
+        for batch in text_pieces(batches):
+            ids, bounds = encode_texts.encode(batch.column(1), end_id)
+            seen[:2] += batch.num_rows, len(ids)
+            seen[2:] += np.bincount(token_uses(ids, bounds)[1], minlength=len(seen) - 2)
+            data = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+            none = pa.nulls(1, batch.column(0).type)
+            yield pa.RecordBatch.from_arrays([batch.column(0), data, pa.nulls(batch.num_rows, pa.binary())], ["id", "ids", "seen"])
+        if none is not None:
+            yield pa.RecordBatch.from_arrays([none, pa.nulls(1, pa.binary()), pa.array([seen.tobytes()])], ["id", "ids", "seen"])
+
+    encoded = docs.select(F.col(id_col).alias("id"), text).mapInArrow(encode, f"id {kind}, ids binary, seen binary")
+    encoded.write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.schema(encoded.schema).parquet(path)
+    parts = encoded.where("seen IS NOT NULL").select("seen").rdd
+    total = parts.treeAggregate(np.zeros(1, np.int64), lambda all_, row: all_ + np.frombuffer(row.seen, np.int64), operator.add)
+    corpus = spark.sparkContext.broadcast(Corpus(int(total[0]), int(total[1:2].sum()), total[2:]))  # as large as the vocabulary
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for batch in text_pieces(batches, size=4 * SHARD_TOKENS):
+            named = telling_tokens(*_joined(batch.column(1)), corpus.value)
+            # Many documents can have the same names, so the last part of the key differs for all.
+            keys = [*named, np.arange(row, row := row + batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(k.astype(np.int64)) for k in keys)], ["id", "ids", *order])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         used = 0  # of the open window
         tail: list[tuple] = []  # its pieces
@@ -115,31 +193,49 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, text: s
             columns = list(zip(*pieces, strict=True)) or [()] * len(kinds)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
 
-        for batch in text_pieces(batches):
-            kinds = dict(zip(names, [batch.column(0).type, *[pa.int64()] * 5, pa.binary()], strict=True))
-            ids, bounds = encode_texts.encode(batch.column(1), end_id)
-            lengths, keys = np.diff(bounds), batch.column(0).to_pylist()
-            cuts = np.flatnonzero(np.diff(bounds[1:] // SHARD_TOKENS)) + 1
-            for first, last in zip([0, *cuts], [*cuts, len(keys)], strict=True):
-                places = bounds[first : last + 1]
-                index = NeighbourIndex(ids[places[0] : places[-1]], places - places[0])
-                done: list[tuple] = []
-                for doc, start, length in fill_windows(index, lengths[first:last], size - used, size):
-                    at = int(places[doc]) + start
-                    piece = ids[at : at + length].tobytes()
-                    tail.append((keys[first + doc], start, length, int(lengths[first + doc]), sequence, used, piece))
-                    used += length
-                    if used == size:
-                        done += tail
-                        tail, used, sequence = [], 0, sequence + 1
-                yield rows(done)
+        for shard in _shards(batches):
+            kinds = dict(zip(names, [shard["id"].type, *[pa.int64()] * 5, pa.binary()], strict=True))
+            ids, bounds = _joined(shard["ids"].combine_chunks())
+            lengths, keys = np.diff(bounds), shard["id"].to_pylist()
+            done: list[tuple] = []
+            for doc, start, length in fill_windows(NeighbourIndex(ids, bounds, corpus.value), lengths, size - used, size):
+                at = int(bounds[doc]) + start
+                tail.append((keys[doc], start, length, int(lengths[doc]), sequence, used, ids[at : at + length].tobytes()))
+                used += length
+                if used == size:
+                    done += tail
+                    tail, used, sequence = [], 0, sequence + 1
+            yield rows(done)
         if tail:
             yield rows(list(_powers_of_two(tail, used)))
 
+    order = ["best", "second", "row"]
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-    kind = docs.schema[id_col].dataType.simpleString()
+    named = encoded.where("seen IS NULL").select("id", "ids").mapInArrow(name, f"id {kind}, ids binary, " + ", ".join(f"{c} bigint" for c in order))
+    partitions = 1 + corpus.value.tokens // (PARTITION_SHARDS * SHARD_TOKENS)
+    sorted_ = named.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("id", "ids")
     schema = f"id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-    return docs.select(F.col(id_col).alias("id"), text).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return sorted_.mapInArrow(fill, schema).withColumnRenamed("id", id_col)
+
+
+def _joined(lists: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some documents as one array, and the bounds of each document's ids in it."""
+    bounds = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset : lists.offset + len(lists) + 1].astype(np.int64) // 4
+    ids = np.frombuffer(lists.buffers()[2], np.uint32, bounds[-1] - bounds[0], 4 * bounds[0])
+    return ids, bounds - bounds[0]
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Neighbouring documents with SHARD_TOKENS ids or a little more; the last ones may have fewer."""
+    held, size = [], 0
+    for batch in text_pieces(batches, size=SHARD_TOKENS):
+        held.append(batch)
+        size += _joined(batch.column(1))[1][-1]
+        if size >= SHARD_TOKENS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _powers_of_two(pieces: list[tuple], total: int) -> Iterator[tuple]:

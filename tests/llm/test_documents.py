@@ -96,6 +96,26 @@ def test_packing_places_every_token_once(docs, rows, none):
     assert packing.pack(none, path, end_id=1).count() == 0
 
 
+def test_packing_joins_likes_from_all_partitions(spark):
+    rng = np.random.default_rng(3)  # made-up topics: the first half of the documents has one of each, the second the other
+    topics = [["".join(rng.choice(list("bcdfgklmnprst"), 6)) for _ in range(12)] for _ in range(40)]
+    texts = [" ".join(rng.permutation(words)) for words in topics + topics]
+    halves = [spark.createDataFrame(list(enumerate(texts))[i : i + 40], "doc_id bigint, text string").coalesce(1) for i in (0, 40)]
+    pieces = packing.pack(halves[0].union(halves[1]), tokenizer_file("byte_bpe_50k.json"), end_id=1, size=256).collect()
+    places = {}
+    for p in pieces:
+        places.setdefault(p.doc_id % 40, {}).setdefault(p.doc_id, set()).add(p.sequence_id)
+    together = [bool(set.intersection(*both.values())) for both in places.values()]
+    assert len(together) == 40 and sum(together) >= 30
+
+
+def test_documents_are_named_after_shared_rare_tokens():
+    ids, bounds = np.array([1, 5, 8, 1, 6, 6, 1, 5, 9, 1], np.uint32), np.array([0, 3, 6, 9, 10])
+    corpus = packing.Corpus(4, 10, np.array([0, 4, 0, 0, 0, 2, 1, 0, 1, 1]))
+    best, _ = packing.telling_tokens(ids, bounds, corpus)
+    assert best.tolist() == [5, 1, 5, 1]
+
+
 def test_neighbours_share_rare_tokens():
     ids = np.array([1, 2, 3, 1, 4, 5, 1, 2, 3, 1, 6, 7], np.uint32)
     index = packing.NeighbourIndex(ids, np.array([0, 3, 6, 9, 12]))
