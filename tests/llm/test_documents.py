@@ -228,6 +228,19 @@ def test_forest_rejects_what_is_labelled_bad(spark, none):
     assert quality.judge(docs, labels.limit(0)).where("kept").count() == 400
 
 
+def test_forest_rejects_few_signs_beside_many(spark):
+    rng = np.random.default_rng(6)  # made-up prose with longer and shorter words, and the same with signs after each word
+    texts = []
+    for i in range(800):
+        words = [f"word{x}" + "e" * (i * 7 % 800 // 100) for x in rng.integers(1000, 10_000, 60)]
+        texts.append(({0: "#", 1: "#####"}.get(i % 16, "") + " ").join(words) + "\nThe end." * (2 + i % 6) * (i % 5 == 0))
+    counts = quality.statistics(pa.array(texts))
+    assert np.allclose((counts["n_symbols"] / counts["word_chars"])[:2], [0.1, 0.4], atol=0.03)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 16 > 1)) for i in range(800)], "doc_id bigint, quality int")
+    assert all(r.kept == (r.doc_id % 16 > 1) for r in quality.judge(docs, labels).collect())
+
+
 def test_languages_and_spans(spark, none):
     rng = np.random.default_rng(4)  # made-up languages: each has its own syllables
     syllables = {"aa": ["ka", "lo", "mi", "ra"], "bb": ["sch", "und", "er", "ung"], "cc": ["да", "не", "то", "ко"]}
