@@ -4,7 +4,8 @@ The page streams through the standard library's parser, which gives one line for
 and the number of tags since the line before.  Lines of an article have much text for few tags.  That
 ratio is smoothed over neighbouring lines, and parts of the page whose text lies over a threshold are
 kept whole, so a short paragraph stays with its article.  Parts that say what they are (menus, forms,
-comments and so on) are left out, and what a page marks as its article needs no high ratio.
+comments and so on) are left out.  What a page marks as its article stays together if the
+ratio finds text in it, but the mark alone brings nothing in and keeps nothing out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ INLINE = set(
 DROPPED = set("nav footer aside form script style noscript template iframe object svg canvas select button dialog menu head".split())
 PARTS = {"article", "main", "section", "div", "td", "body"}
 MARKED = {"article", "main"}
+# Class names that say what an article is about or what it has, not what it is.
+TOPICS = re.compile(r"(?<!\S)(?:category|tag|topic|format|has|no|comments)-\S+", re.IGNORECASE)
 # Words in a class, id or role that name what doesn't belong to the text.
 ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
@@ -42,7 +45,7 @@ class Line(NamedTuple):
     text: str
     tags: int  # since the line before
     part: int  # number of the innermost article, section or the like
-    marked: bool  # in what the page marks as its article
+    marked: int  # number of the innermost article or main element, 0 outside of them
 
 
 class PageLines(HTMLParser):
@@ -53,8 +56,8 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.text: list[str] = []
         self.tags = self.parts = 0
-        # Open elements: tag, whether its content is left out, its part, whether it is marked.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        # Open elements: tag, whether its content is left out, its part, its article.
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -74,13 +77,14 @@ class PageLines(HTMLParser):
         _, dropped, part, marked = self.open[-1]
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" for name, _ in attrs)
-        main = tag in MARKED
+        if tag == "article":
+            named = TOPICS.sub("", named)
         header = tag == "header" and not marked  # an article's own header has its title
-        dropped |= tag in DROPPED or header or hidden or (tag not in ("html", "body") and not main and bool(ROLES.search(named)))
+        dropped |= tag in DROPPED or header or hidden or (tag not in ("html", "body", "main") and bool(ROLES.search(named)))
         if tag in PARTS:
             self.parts += 1
             part = self.parts
-        self.open.append((tag, dropped, part, marked or main))
+        self.open.append((tag, dropped, part, part if tag in MARKED else marked))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -126,17 +130,22 @@ def main_text(page: str, sigma: float = 1.0) -> str:
     parser.feed(page)
     parser.close()
     lines = parser.lines
-    if any(line.marked for line in lines):
-        return "\n".join(line.text for line in lines if line.marked)
     if not lines:
         return ""
     size = np.array([len(line.text) for line in lines], float)
     ratio = smooth(size / np.maximum([line.tags for line in lines], 1), sigma)
     over = ratio >= split_threshold(ratio)
-    # A part is kept if most of its text is over the threshold.
+    # A part is kept if most of its text is over the threshold, or if it has more such text than any other.
     part = np.array([line.part for line in lines])
-    share = np.bincount(part, size * over) / np.maximum(np.bincount(part, size), 1)
-    return "\n".join(line.text for line, kept in zip(lines, share[part] >= 0.5, strict=True) if kept)
+    long = np.bincount(part, size * over)
+    chosen = long >= 0.5 * np.maximum(np.bincount(part, size), 1)
+    chosen[long.argmax()] = True
+    # What is marked as an article stays together if the ratio finds text in it.
+    marked = np.array([line.marked for line in lines])
+    found = np.bincount(marked, over & chosen[part]) > 0
+    found[0] = False
+    kept = chosen[part] | found[marked]
+    return "\n".join(line.text for line, stays in zip(lines, kept, strict=True) if stays)
 
 
 def extract(pages: DataFrame, html: str = "html", id_col: str = "page_id", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -28,6 +28,22 @@ def test_ratio_finds_an_unmarked_article():
     assert main_text(page) == "\n".join([LONG.strip(), "Short.", LONG.strip()])
 
 
+@pytest.mark.parametrize(
+    "other",
+    ["<article><h3><a href='/x'>Read next</a></h3></article>", f"<article class='comment'><p>{LONG}</p></article>"],
+)
+def test_other_articles_dont_replace_the_text(other):
+    page = f"<body><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><div>{other}</div></body>"
+    assert main_text(page) == "\n".join([LONG.strip(), "Short.", LONG.strip()])
+
+
+@pytest.mark.parametrize("tag", ["article", "article class='post category-social comments-open'", "div"])
+def test_short_paragraphs_stay_beside_a_very_long_one(tag):
+    short = [f"Paragraph {i} has some words." for i in range(12)]
+    page = f"<body><{tag}>{''.join(f'<p>{p}</p>' for p in short)}<p>{LONG * 2}</p></{tag.split()[0]}></body>"
+    assert main_text(page) == "\n".join([*short, (LONG * 2).strip()])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "u"), (1, None, "u"), (None, "<article>x</article>", None)]
     pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
