@@ -16,8 +16,6 @@ from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
 
-WORD_GAP = r"[\x20\x09-\x0D]+"
-
 
 def with_text(docs: DataFrame, text: F.Column) -> DataFrame:
     """``docs`` with another text and its length."""
@@ -58,14 +56,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target share of words."""
+    """Repeat or leave out whole documents until each source has its target share of words.
+
+    Where the mix takes only a part of a document, a draw by that part decides on one more copy or none.
+    """
     keyed = docs.withColumn("key", F.xxhash64(*docs.columns))
-    copies = mixing.mix(keyed, id_col="key").groupBy("key").agg(F.sum("copies").alias("copies"), F.sum("extra_words").alias("extra"))
-    mixed = keyed.dropDuplicates(["key"]).join(copies, "key")
-    whole = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    words = F.split(F.regexp_replace("text", f"^{WORD_GAP}", ""), WORD_GAP)
-    part = with_text(mixed.where("extra > 0"), F.array_join(F.slice(words, F.lit(1), F.col("extra").cast("int")), " "))
-    return whole.select(docs.columns).unionByName(part.select(docs.columns))
+    drawn = F.pmod(F.xxhash64("key", F.lit("part")), F.greatest("size", F.lit(1))) < F.col("extra_words")
+    copies = mixing.mix(keyed, id_col="key").groupBy("key").agg(F.sum(F.col("copies") + drawn.cast("int")).alias("copies"))
+    mixed = keyed.dropDuplicates(["key"]).join(copies, "key").where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from arenaloom.llm import huffman, language, mixing, packing, quality, search, sharding, simhash, substrings
 from arenaloom.llm.tokens import TextEncoder, tokenizer_file
 from arenaloom.llm.words import hash_words, split_words
@@ -187,6 +188,12 @@ def test_mix_meets_its_targets(docs, rows, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_mixed_documents_stay_whole(spark, docs, rows, none):
+    found = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert found.keys() <= {r[1] for r in rows} and sum(found.values()) > len(rows)
+    assert corpus_pipeline.mix_sources(spark, none, "").count() == 0
+
+
 def test_fingerprints_and_groups_as_by_brute_force(docs, rows, none):
     def fingerprint(text):
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
