@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom.llm import html, huffman, language, mixing, packing, quality, search, sharding, simhash, substrings
+from arenaloom.llm import html, huffman, language, licenses, mixing, packing, quality, search, sharding, simhash, substrings
 from arenaloom.llm.tokens import tokenizer_file
 from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
@@ -89,3 +89,26 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best documents by BM25 for each document whose id is divisible by 100, with its whole text as the query."""
     docs = read_raw(spark, root, "documents")
     return search.top_documents(docs, docs.where("doc_id % 100 = 0"), k=10)
+
+
+# Phrases that name a licence by themselves, and its label.
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document, by set phrases and by the notices of common licences."""
+    found = licenses.scan(read_raw(spark, root, "documents"), phrases=LICENSE_PHRASES)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
