@@ -147,15 +147,11 @@ def squad_team_name(newteam: Column | str, pagename: Column | str) -> Column:
     return clean_name(first_non_empty(newteam, pagename))
 
 
-def normalize_squad(raw_squad: DataFrame, games: DataFrame) -> DataFrame:
-    """Current squad records of known games with team, player, role, flags and stage.
-
-    stage: 'none' without a team, 'team' with a team but no handle, 'player' when the
-    member is staff or has no valid join date, 'roster' otherwise.
-    """
-    s = attach_game(current_squad_entries(raw_squad), games)
+def squad_members(raw_squad: DataFrame, games: DataFrame) -> DataFrame:
+    """Squad records of known games, past members included, with team, player, role and flags."""
+    s = attach_game(raw_squad, games)
     role_out = E.squad_role("role", "extradata")
-    s = s.select(
+    return s.select(
         "src_seq",
         "game_id",
         F.nullif(squad_team_name("newteam", "pagename"), F.lit("")).alias("team_name"),
@@ -170,6 +166,15 @@ def normalize_squad(raw_squad: DataFrame, games: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(F.lower("type"), F.lit("")), F.lit("Player")).alias("player_type"),
         "nationality",
     )
+
+
+def normalize_squad(raw_squad: DataFrame, games: DataFrame) -> DataFrame:
+    """Current squad records of known games with team, player, role, flags and stage.
+
+    stage: 'none' without a team, 'team' with a team but no handle, 'player' when the
+    member is staff or has no valid join date, 'roster' otherwise.
+    """
+    s = squad_members(current_squad_entries(raw_squad), games)
     stage = (
         F.when(F.col("team_name").isNull(), "none")
         .when(F.col("nickname").isNull(), "team")

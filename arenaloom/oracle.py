@@ -3,13 +3,14 @@
 Each statement is a ``.sql`` file in ``plans/sql`` beside the jobs that compute the same
 result.  The statements read the landed tables by name (registered as views).  Files
 starting with '_' hold shared CTEs: ``{warehouse_tables}`` in a statement stands for the
-warehouse load, ``{placements}`` for the placement load on top of it, and ``{ws}`` for the
-whitespace character class used when stripping.
+warehouse load, ``{placements}`` for the placement load on top of it, ``{rows:name}`` for
+the result of another statement, and ``{ws}`` for the whitespace character class used when stripping.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 _SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "sql")
 
@@ -26,6 +27,7 @@ def _read(name: str) -> str:
 
 
 def _expand(sql: str) -> str:
+    sql = re.sub(r"\{rows:(\w+)\}", lambda m: f"({_read(m[1] + '.sql')})", sql)
     if "{warehouse_tables}" in sql:
         sql = sql.replace("{warehouse_tables}", _read("_warehouse_tables.sql"))
     if "{placements}" in sql:

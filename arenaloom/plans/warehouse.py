@@ -77,14 +77,22 @@ def stream_dir(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/arenaloom-stream/{hashlib.md5(key.encode()).hexdigest()[:16]}"
 
 
+def published_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of a dataset made from ``root``: the same each time, so that publishing again replaces it."""
+    src = os.path.abspath(root) if _is_local_path(root) else root
+    return f"{shared_dir(spark)}/arenaloom-published/{hashlib.md5(src.encode()).hexdigest()[:16]}/{name}"
+
+
 def warehouse_dir(
     spark: SparkSession,
     root: str,
     as_of_day: _dt.date = settings.AS_OF_DAY,
     as_of: _dt.datetime = settings.AS_OF_INSTANT,
+    landed_before: _dt.datetime | None = None,
 ) -> str:
     """Output folder of a refresh of ``root``: another one once any landed file has changed."""
-    key = "|".join([*landed_files(spark, root), as_of_day.isoformat(), as_of.isoformat(), _code_fingerprint()])
+    times = [as_of_day.isoformat(), as_of.isoformat(), *([landed_before.isoformat()] if landed_before else [])]
+    key = "|".join([*landed_files(spark, root), *times, _code_fingerprint()])
     return f"{shared_dir(spark)}/arenaloom-warehouse/{hashlib.md5(key.encode()).hexdigest()[:16]}"
 
 
@@ -126,14 +134,17 @@ def refresh_warehouse(
     previous: str | None = None,
     as_of_day: _dt.date = settings.AS_OF_DAY,
     as_of: _dt.datetime = settings.AS_OF_INSTANT,
+    landed_before: _dt.datetime | None = None,
 ) -> Warehouse:
-    """Run the whole load in order and write the six warehouse tables under ``target``.
+    """Run the whole load in order and write the warehouse tables under ``target``.
 
     ``previous`` is an earlier warehouse folder to merge into (its tables are the stored
-    state); by default every table starts empty.  Returns the written warehouse.
+    state); by default every table starts empty.  ``landed_before`` loads only the records
+    fetched before that instant, as the warehouse stood then; maps and placements, which
+    don't say when they were fetched, are left out of it.  Returns the written warehouse.
     """
-    target = target or warehouse_dir(spark, root, as_of_day, as_of)
-    raw = Landing(spark, root)
+    target = target or warehouse_dir(spark, root, as_of_day, as_of, landed_before)
+    raw = Landing(spark, root, landed_before)
     prev = Warehouse(spark, previous) if previous else None
 
     def stored(name: str) -> DataFrame | None:
@@ -191,7 +202,7 @@ def refresh_warehouse(
         write(L.series_from_normalized(nm, stored("match_series")), "match_series")
         write(L.rejected_matches(nm), "match_series_rejects")
 
-    if not _done(spark, target, ["played_maps", "player_map_stats", "tournament_placements"]):
+    if not landed_before and not _done(spark, target, ["played_maps", "player_map_stats", "tournament_placements"]):
         maps = L.load_played_maps(raw.raw_maps, out("match_series"))
         write(maps, "played_maps")
         write(L.load_player_map_stats(raw.raw_maps, out("played_maps"), out("match_series"), out("players")),

@@ -11,6 +11,8 @@ import datetime as _dt
 # The instant a load runs "as of".  Operators never read the clock.
 AS_OF_DAY = _dt.date(2025, 6, 1)
 AS_OF_INSTANT = _dt.datetime(2025, 6, 1, 12, 0, 0)
+# What records fetched from this instant on changed is reported as the latest refresh's changes.
+CHANGES_SINCE = _dt.datetime(2025, 5, 17)
 
 # Tier text (stripped, case-sensitive) -> tier score; any other tier scores DEFAULT_TIER_SCORE.
 TIER_SCORES = {

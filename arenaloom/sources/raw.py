@@ -6,7 +6,10 @@ Reads are lazy; column pruning and filters reach the Parquet scan through Cataly
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "game_config",
@@ -60,13 +63,20 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy accessor for the landed tables under one root: ``Landing(spark, root).raw_teams``."""
+    """Lazy accessor for the landed tables under one root: ``Landing(spark, root).raw_teams``.
+
+    With ``before``, tables that say when a record was fetched have only those fetched before that instant.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: _dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.before = before
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_raw(self.spark, self.root, name)
+            df = read_raw(self.spark, self.root, name)
+            if self.before and "fetched_at" in df.columns:
+                df = df.where(F.col("fetched_at") < F.lit(self.before.isoformat(" ")).cast("timestamp_ntz"))
+            return df
         raise AttributeError(name)

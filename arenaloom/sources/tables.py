@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def read_table(spark: SparkSession, path: str, table: str | None = None) -> Data
     return conform_table(df, table) if table else df
 
 
+def publish_dataset(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the dataset at ``path``, in place of an earlier one, and read it back.
+
+    The earlier dataset goes as a whole, with the folders of values that no longer occur.  ``split_by``
+    columns become folders, so readers that filter by them skip the rest; rows are rebalanced by them, which gives
+    few files for a small folder and several writers to a large one.
+    """
+    out = df.hint("rebalance", *split_by) if split_by else df
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_table_jdbc(
     df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "append",
     batch_size: int = 500, partitions: int | None = None,
