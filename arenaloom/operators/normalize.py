@@ -117,8 +117,12 @@ def normalize_tournaments(
 
     Bounds cover every eligible row, nameless rows and repeats included.
     """
-    t = tournament_weights(eligible_tournaments(raw_tournaments, games, as_of))
-    return t.select(
+    return tournament_rows(tournament_weights(eligible_tournaments(raw_tournaments, games, as_of)), "tournament_weight")
+
+
+def tournament_rows(eligible: DataFrame, *carried: str) -> DataFrame:
+    """Eligible tournaments with a name as tournament rows, and the columns ``carried``."""
+    return eligible.select(
         "src_seq",
         first_non_empty("name", "pagename").alias("tournament_name"),
         "game_id",
@@ -135,7 +139,7 @@ def normalize_tournaments(
                 prize_value("prizepool").try_cast("decimal(20,4)"),
             ),
         ).alias("prize_pool"),
-        "tournament_weight",
+        *carried,
     ).where(F.col("tournament_name").isNotNull())
 
 

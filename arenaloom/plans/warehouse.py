@@ -30,7 +30,7 @@ from arenaloom.plans import loads as L
 from arenaloom.sources.raw import RAW_TABLES, Landing, table_path
 from arenaloom.schemas import TABLES
 from arenaloom.sources.pages import assemble_extract
-from arenaloom.session import shared_dir
+from arenaloom.session import path_exists, shared_dir
 from arenaloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -96,15 +96,8 @@ def warehouse_dir(
     return f"{shared_dir(spark)}/arenaloom-warehouse/{hashlib.md5(key.encode()).hexdigest()[:16]}"
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _done(spark: SparkSession, target: str, names: list[str]) -> bool:
-    return all(_hadoop_exists(spark, f"{target}/{n}/_SUCCESS") for n in names)
+    return all(path_exists(spark, f"{target}/{n}/_SUCCESS") for n in names)
 
 
 @dataclass
@@ -162,7 +155,7 @@ def refresh_warehouse(
     step_seconds: dict[str, float] = {}
 
     game_config = raw.game_config
-    has_pages = _hadoop_exists(spark, table_path(root, "landed_pages"))
+    has_pages = path_exists(spark, table_path(root, "landed_pages"))
 
     if not _done(spark, target, ["games"]):
         games = L.ensure_loaded_games(L.seed_games(game_config, stored("games")), game_config)

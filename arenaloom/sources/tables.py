@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaloom.schemas import TABLES
@@ -16,15 +16,19 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     Columns come out in the declared order and types; a column the rows lack is NULL,
     or its declared default (FALSE for the boolean flags); extra columns are dropped.
     """
+    return df.select(*table_columns(table, {c: F.col(c) for c in df.columns}))
+
+
+def table_columns(table: str, have: Mapping[str, Column]) -> list[Column]:
+    """The columns of a declared table, made from the values in ``have``."""
     t = TABLES[table]
-    have = set(df.columns)
     cols = []
     for name, dtype, _nullable in t.columns:
-        c = F.col(name) if name in have else F.lit(None)
+        c = have.get(name, F.lit(None))
         if name in t.defaults:
             c = F.coalesce(c, F.lit(t.defaults[name]))
         cols.append(c.cast(dtype).alias(name))
-    return df.select(*cols)
+    return cols
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
