@@ -14,6 +14,10 @@ base merged with the deltas after it).  The current table is the newest base mer
 with the deltas after it, at most ``compact_every`` of them.  The minimum is
 associative, so base plus deltas equals the table merged batch by batch.
 
+Matches are kept as parsed in ``<target>/prepared/b=<n>``, rejected ones too.  When teams or tournaments have
+changed since the last run, the matches that name one of these are resolved again before the stream goes
+on, so the table always equals a batch load with the current teams and tournaments.
+
 Exactly-once output: Spark's checkpoint records which batches committed; a batch
 replayed after a restart rewrites the same delta (and base) folders with the same
 rows, so nothing is counted twice.
@@ -27,8 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaloom import settings
+from arenaloom.functions.text import strip
 from arenaloom.operators import merge as M
-from arenaloom.operators.resolve import SERIES_COLUMNS, prepare_matches, validate_matches
+from arenaloom.operators.resolve import SERIES_COLUMNS, label_candidates, prepare_matches, validate_matches
+from arenaloom.session import path_exists
 from arenaloom.sources.tables import conform_table
 
 STATE_COLUMNS = SERIES_COLUMNS + ["game_order", "src_seq"]
@@ -90,6 +96,38 @@ def merge_state(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return M.keep_first(rows, ["series_lp_matchid"], ["_neg_order", "src_seq"]).drop("_neg_order")
 
 
+def changed_names(old: DataFrame, new: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Names (game_id, ``name``) with a row that only one of two tables has, judged by ``columns``."""
+    both = [df.select("game_id", name, *columns) for df in (old, new)]
+    return both[0].subtract(both[1]).union(both[1].subtract(both[0])).select("game_id", F.col(name).alias("name")).distinct()
+
+
+def resolve_again(spark: SparkSession, target: str, changed_teams: DataFrame, changed_tournaments: DataFrame,
+                  teams: DataFrame, tournaments: DataFrame) -> None:
+    """Resolve the stored matches that name a changed team or tournament again, and correct the series.
+
+    All records of such a match id are judged anew, as another one may win now.  The result becomes the newest
+    base; if the run stops before that is complete, the older base and the deltas still give the state before.
+    """
+    batches = committed_versions(spark, f"{target}/prepared", "b")
+    if not batches or (changed_teams.isEmpty() and changed_tournaments.isEmpty()):
+        return
+    prepared = spark.read.parquet(*[f"{target}/prepared/b={b}" for b in batches]).withColumn("_id", strip("match2id"))
+    by_team = prepared.select("_id", "game_id", F.explode(F.array("name_1", "name_2")).alias("name")).join(
+        changed_teams, ["game_id", "name"], "left_semi"
+    )
+    labels = label_candidates(prepared.select(F.col("label").alias("tournament"))).withColumnRenamed("candidate", "name")
+    labels = labels.join(changed_tournaments, "name").select("game_id", "label").distinct()
+    by_label = prepared.join(labels, ["game_id", "label"], "left_semi")
+    ids = by_team.select("_id").union(by_label.select("_id")).distinct()
+    judged = validate_matches(prepared.join(ids, "_id", "left_semi").drop("_id"), teams, tournaments)
+    winners = merge_state(None, accepted_state_rows(judged))
+    kept = latest_state(spark, target).join(ids, F.col("series_lp_matchid") == F.col("_id"), "left_anti")
+    # Checkpointed first, since the newest base may be the one that is replaced.
+    state = kept.select(*STATE_COLUMNS).unionByName(winners.select(*STATE_COLUMNS)).checkpoint()
+    state.write.mode("overwrite").parquet(f"{target}/base/v={batches[-1]}")
+
+
 def start_match_series_stream(
     spark: SparkSession,
     source: str,
@@ -121,13 +159,10 @@ def start_match_series_stream(
         stream = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The prepared batch is read twice by the resolution (probes and join back).
-        prepared = prepare_matches(batch, game_config, as_of).persist()
-        try:
-            nm = validate_matches(prepared, teams, tournaments)
-            merge_state(None, accepted_state_rows(nm)).write.mode("overwrite").parquet(f"{target}/delta/b={batch_id}")
-        finally:
-            prepared.unpersist()
+        parsed = f"{target}/prepared/b={batch_id}"
+        prepare_matches(batch, game_config, as_of).write.mode("overwrite").parquet(parsed)
+        nm = validate_matches(spark.read.parquet(parsed), teams, tournaments)
+        merge_state(None, accepted_state_rows(nm)).write.mode("overwrite").parquet(f"{target}/delta/b={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             state = latest_state(spark, target, upto=batch_id)
             if state is not None:
@@ -154,15 +189,24 @@ def daily_series(series: DataFrame) -> DataFrame:
 def stream_match_series(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed match records of ``root`` into match_series and return the table.
 
-    Dimensions come from the root's refreshed warehouse.  The stream's state and output have a
+    Teams and tournaments come from the root's refreshed warehouse.  The stream's state and output have a
     folder of their own that outlives a refresh, so calling this again resumes from the checkpoint.
+    Matches that name a team or tournament which has changed since then are resolved again first.
     """
-    from arenaloom.plans.warehouse import open_warehouse, stream_dir
+    from arenaloom.plans.warehouse import Warehouse, open_warehouse, stream_dir
     from arenaloom.sources.raw import read_raw, table_path
 
     wh = open_warehouse(spark, root)
     folder = stream_dir(spark, root)
     target = f"{folder}/match_series"
+    resolved_with = f"{folder}/resolved_with"  # names the warehouse whose teams and tournaments the series agree with
+    if path_exists(spark, f"{resolved_with}/_SUCCESS"):
+        old = Warehouse(spark, spark.read.text(resolved_with).first()[0])
+        if old.path != wh.path:
+            teams = changed_names(old.teams, wh.teams, "team_name", "team_id")
+            tournaments = changed_names(old.tournaments, wh.tournaments, "tournament_name", "tournament_id", "start_date", "end_date")
+            resolve_again(spark, target, teams, tournaments, wh.teams, wh.tournaments)
+    spark.createDataFrame([(wh.path,)], "path string").coalesce(1).write.mode("overwrite").text(resolved_with)
     q = start_match_series_stream(
         spark,
         table_path(root, "raw_matches"),
