@@ -23,7 +23,7 @@ from arenaloom.operators.normalize import (
     normalize_tournaments,
 )
 from arenaloom.operators.resolve import SERIES_COLUMNS, normalize_matches
-from arenaloom.sources.tables import conform_table, empty_table
+from arenaloom.sources.tables import conform_table, empty_table, table_columns
 
 TEAM_ATTRS = ["region", "location", "is_disbanded"]
 PLAYER_ATTRS = ["birth_date", "nationality", "status", "curr_role", "type"]
@@ -145,19 +145,17 @@ def squad_player_upserts(squad: DataFrame) -> DataFrame:
     return fold_players(rows)
 
 
-def roster_rows(squad: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    """Roster rows of squad rows at stage 'roster', with team and player ids attached.
+def roster_rows(squad: DataFrame, latest: bool = False) -> DataFrame:
+    """``team_rosters`` rows, and their game_id, of squad rows at stage 'roster'.
 
-    The first row (lowest src_seq) wins per (team_id, player_id, join_date).
+    The first row (lowest src_seq) wins per (team_id, player_id, join_date), or the last one with ``latest``.
+    Ids are made from the names, as in the team and player loads.
     """
-    r = squad.where(F.col("stage") == "roster")
-    t = teams.select("team_name", "game_id", "team_id")
-    p = players.select(F.col("player_nickname").alias("nickname"), "game_id", "player_id")
-    r = r.join(t, ["team_name", "game_id"], "inner").join(p, ["nickname", "game_id"], "inner")
-    r = r.select(
+    r = squad.where(F.col("stage") == "roster").select(
         "src_seq",
-        "team_id",
-        "player_id",
+        "game_id",
+        natural_key_id("team_name", "game_id").alias("team_id"),
+        natural_key_id("nickname", "game_id").alias("player_id"),
         F.col("nickname").alias("player_nickname"),
         "join_date",
         "leave_date",
@@ -165,8 +163,9 @@ def roster_rows(squad: DataFrame, teams: DataFrame, players: DataFrame) -> DataF
         F.col("role_out").alias("role_during_tenure"),
         "status",
     )
-    first = M.keep_first(r, ["team_id", "player_id", "join_date"])
-    return first.withColumn("roster_id", natural_key_id("team_id", "player_id", "join_date"))
+    one = (M.keep_last if latest else M.keep_first)(r, ["team_id", "player_id", "join_date"])
+    one = one.withColumn("roster_id", natural_key_id("team_id", "player_id", "join_date"))
+    return one.select("game_id", *table_columns("team_rosters", {c: F.col(c) for c in one.columns}))
 
 
 def refreshed_games(game_config: DataFrame) -> DataFrame:
@@ -204,7 +203,9 @@ def load_rosters(
                         "team_id", TEAM_ATTRS, defaults={"is_disbanded": False})
     new_players = M.patch(conform_table(players, "players"), squad_player_upserts(squad),
                           ["player_nickname", "game_id"], "player_id", PLAYER_ATTRS)
-    rows = conform_table(roster_rows(squad, new_teams, new_players), "team_rosters")
+    rows = roster_rows(squad).drop("game_id")
+    if stored_rosters is None:
+        return new_teams, new_players, rows
     target = _stored(stored_rosters, raw_squad, "team_rosters")
     scope = complete_games if complete_games is not None else refreshed_games(game_config)
     # Roster rows belong to a game through their team.

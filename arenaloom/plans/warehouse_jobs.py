@@ -27,7 +27,6 @@ from arenaloom.plans import winner_model as WM
 from arenaloom.plans.warehouse import Warehouse, open_warehouse, shared_dir, table_counts
 from arenaloom.sources.raw import Landing
 from arenaloom.sources.tables import conform_table as shape_to_table
-from arenaloom.sources.tables import empty_table
 
 # Landing instants that split a landing into an earlier load and a later one.
 LATER_LOAD_FROM = _dt.datetime(2025, 5, 17)
@@ -329,11 +328,6 @@ def upsert_tournaments(spark: SparkSession, root: str, split: _dt.datetime = LAT
                    L.TOURNAMENT_ATTRS)
 
 
-def _squad_rosters(squad_raw: DataFrame, game_config: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    spark = squad_raw.sparkSession
-    return L.load_rosters(squad_raw, game_config, empty_table(spark, "teams"), empty_table(spark, "players"))
-
-
 def upsert_rosters(spark: SparkSession, root: str, split: _dt.datetime = LATER_LOAD_FROM) -> DataFrame:
     """Roster rows merged by key: incoming attributes overwrite (NULLs included), ids kept.
 
@@ -341,36 +335,18 @@ def upsert_rosters(spark: SparkSession, root: str, split: _dt.datetime = LATER_L
     record winning per key.
     """
     r = Landing(spark, root)
-    _t, _p, target = _squad_rosters(_before(r.raw_squad, split), r.game_config)
-    squad = N.normalize_squad(_from(r.raw_squad, split), r.game_config).where(F.col("stage") == "roster")
-    rows = squad.select(
-        "src_seq",
-        natural_key_id("team_name", "game_id").alias("team_id"),
-        natural_key_id("nickname", "game_id").alias("player_id"),
-        F.col("nickname").alias("player_nickname"),
-        "join_date", "leave_date", "is_substitute",
-        F.col("role_out").alias("role_during_tenure"),
-        "status",
-    )
-    latest = M.keep_last(rows, ["team_id", "player_id", "join_date"]).withColumn(
-        "roster_id", natural_key_id("team_id", "player_id", "join_date")
-    )
-    return M.overwrite(target, shape_to_table(latest, "team_rosters"), ["team_id", "player_id", "join_date"],
-                       keep=["roster_id"])
+    target, incoming = (N.normalize_squad(part(r.raw_squad, split), r.game_config) for part in (_before, _from))
+    return M.overwrite(L.roster_rows(target).drop("game_id"), L.roster_rows(incoming, latest=True).drop("game_id"),
+                       ["team_id", "player_id", "join_date"], keep=["roster_id"])
 
 
 def replace_game_rosters(spark: SparkSession, root: str, split: _dt.datetime = LATER_LOAD_FROM) -> DataFrame:
     """Roster rows of the refreshed game (cs2) replaced by a later load; other games kept."""
     r = Landing(spark, root)
-    both = r.raw_squad.where(F.col("wiki").isin("counterstrike", "valorant"))
-    t_teams, _tp, target = _squad_rosters(both, r.game_config)
-    later = _from(r.raw_squad.where(F.col("wiki") == "counterstrike"), split)
-    i_teams, _ip, incoming = _squad_rosters(later, r.game_config)
-    team_game = t_teams.select("team_id", "game_id").unionByName(i_teams.select("team_id", "game_id")).distinct()
-    scope = spark.createDataFrame([("cs2",)], "game_id string")
-    t = target.join(team_game, "team_id", "left")
-    kept = t.join(scope, "game_id", "left_anti").select(*target.columns)
-    return kept.unionByName(incoming.select(*target.columns)).drop("roster_id")
+    refreshed = F.col("wiki") == "counterstrike"
+    kept = r.raw_squad.where(F.col("wiki") == "valorant")
+    rows = [L.roster_rows(N.normalize_squad(x, r.game_config)) for x in (kept, _from(r.raw_squad.where(refreshed), split))]
+    return rows[0].unionByName(rows[1]).drop("game_id", "roster_id")
 
 
 def upsert_match_series(spark: SparkSession, root: str, split: _dt.datetime = LATER_SERIES_FROM) -> DataFrame:
