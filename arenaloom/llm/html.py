@@ -11,8 +11,10 @@ ratio finds text in it, but the mark alone brings nothing in and keeps nothing o
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +32,17 @@ INLINE = set(
 DROPPED = set("nav footer aside form script style noscript template iframe object svg canvas select button dialog menu head".split())
 PARTS = {"article", "main", "section", "div", "td", "body"}
 MARKED = {"article", "main"}
-# Class names that say what an article is about or what it has, not what it is.
-TOPICS = re.compile(r"(?<!\S)(?:category|tag|topic|format|has|no|comments)-\S+", re.IGNORECASE)
+# Elements that end where one of the same group begins, and the elements that bound the search for it.
+CELLS = {"td", "th"}
+SIBLINGS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"})}
+SIBLINGS |= dict.fromkeys(CELLS, (CELLS, {"tr", "table"})) | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))
+# A paragraph ends where any block begins, but not a paragraph around a table cell or the like.
+PARAGRAPH = {"p"}, {"table", "button", "object", *CELLS}
+# Class names that say what a layout has or lacks, and those that say what an article is about.
+LAYOUT = re.compile(r"(?<!\S)(?:\S+[-_])?(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
+TOPICS = re.compile(r"(?<!\S)(?:category|tag|topic|format|comments)-\S+", re.IGNORECASE)
+# A line that is nobody's text, wherever it stands outside of an article.
+RIGHTS = re.compile(r"\W*(?:©|\(c\)|copyright\b)", re.IGNORECASE)
 # Words in a class, id or role that name what doesn't belong to the text.
 ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
@@ -46,6 +57,7 @@ class Line(NamedTuple):
     tags: int  # since the line before
     part: int  # number of the innermost article, section or the like
     marked: int  # number of the innermost article or main element, 0 outside of them
+    menu: bool = False  # a list item that is nothing but a link, outside of an article
 
 
 class PageLines(HTMLParser):
@@ -55,16 +67,34 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.text: list[str] = []
-        self.tags = self.parts = 0
+        self.tags = self.parts = self.linked = 0
+        self.count: Counter[str] = Counter()  # open elements by tag
         # Open elements: tag, whether its content is left out, its part, its article.
         self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             _, _, part, marked = self.open[-1]
-            self.lines.append(Line(text, self.tags, part, marked))
+            menu = bool(self.count["li"]) and not self.count["article"] and self.linked >= sum(not c.isspace() for c in text)
+            if marked or not RIGHTS.match(text):
+                self.lines.append(Line(text, self.tags, part, marked, menu))
             self.tags = 0
         self.text.clear()
+        self.linked = 0
+
+    def leave(self, group: set[str], bounds: set[str]) -> None:
+        """End the innermost open element of a group, if there is one within the innermost of ``bounds``."""
+        if any(self.count[tag] for tag in group):
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] in group:
+                    return self.cut(i)
+                if self.open[i][0] in bounds:
+                    return None
+        return None
+
+    def cut(self, place: int) -> None:
+        self.count.subtract(tag for tag, *_ in self.open[place:])
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -72,10 +102,13 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE and tag != "br":
             self.end_line()
+            self.leave(*PARAGRAPH)
+            if tag in SIBLINGS:
+                self.leave(*SIBLINGS[tag])
         if tag in VOID:
             return
         _, dropped, part, marked = self.open[-1]
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        named = LAYOUT.sub("", " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
         hidden = any(name == "hidden" for name, _ in attrs)
         if tag == "article":
             named = TOPICS.sub("", named)
@@ -85,19 +118,25 @@ class PageLines(HTMLParser):
             self.parts += 1
             part = self.parts
         self.open.append((tag, dropped, part, part if tag in MARKED else marked))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        places = [i for i, (name, *_) in enumerate(self.open) if name == tag]
-        # An inline element's end doesn't close blocks that began after it.
-        if places and (tag not in INLINE or all(name in INLINE for name, *_ in self.open[places[-1] :])):
-            del self.open[places[-1] :]
+        if self.count[tag]:
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] == tag:
+                    return self.cut(i)
+                if tag in INLINE and self.open[i][0] not in INLINE:
+                    return None  # an inline element's end doesn't close blocks that began after it
+        return None
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            if self.count["a"]:
+                self.linked += sum(not c.isspace() for c in data)
 
     def close(self) -> None:
         super().close()
@@ -130,6 +169,9 @@ def main_text(page: str, sigma: float = 1.0) -> str:
     parser.feed(page)
     parser.close()
     lines = parser.lines
+    # A menu is several links in a row; a single one may belong to the text.
+    runs = [(menu, list(run)) for menu, run in groupby(lines, key=lambda line: line.menu)]
+    lines = [line for menu, run in runs if not menu or len(run) < 3 for line in run]
     if not lines:
         return ""
     size = np.array([len(line.text) for line in lines], float)
