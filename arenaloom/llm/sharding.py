@@ -1,7 +1,7 @@
 """Deal documents to shards so that bytes, words and rows are balanced together.
 
-Documents with equal texts form a group that stays in one shard, unless the group is a large part of a
-shard and is split.  Groups are placed by vector bin packing: the largest first, each in the shard
+Documents with equal texts form a group that stays in one shard, unless the group is larger than a
+shard and must be split.  Groups are placed by vector bin packing: the largest first, each in the shard
 whose free capacity has the highest dot product with the group's bytes, words and rows.  There may be
 billions of groups, so small ones are first joined to a fixed number of bundles by their hash.
 """
@@ -19,7 +19,8 @@ from arenaloom.llm.words import word_count
 from arenaloom.session import shared_dir
 
 BUNDLES = 1 << 14
-# A group over this part of a shard, in bytes, words or rows, is split into pieces of about a tenth of it.
+# A group over this part of a shard, in bytes, words or rows, is placed by itself.  One that no shard can hold is
+# split into pieces of about a tenth of this part.
 LARGE = 1 / 8
 # Equal bytes matter most when the last small bundles are placed, then words and rows.
 WEIGHTS = (16, 1, 1)
@@ -41,7 +42,7 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", id_col: str
 
     Returns the id, ``size`` (UTF-8 bytes of the text, plus 8), ``text_crc32``, ``shard`` and ``slot``.
     A null text counts as empty; repeated rows are a group like any equal texts; an empty table gives
-    an empty result.  The sizes of shards differ by about a small group at most.
+    an empty result.  The sizes of shards differ by about a small group at most, unless single groups nearly fill one.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -57,7 +58,7 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", id_col: str
     # Of groups over a given part of all bytes, words or rows there are only so many: 3 * shards / LARGE.
     of_shard = F.greatest(*[F.col(c) * (shards / max(1, totals[c])) for c in amounts])
     large = rows.groupBy("group").agg(*[F.sum(c).alias(c) for c in amounts]).where(of_shard > LARGE)
-    split = large.select("group", F.ceil(of_shard * (10 / LARGE)).alias("pieces")).orderBy("group").collect()
+    split = large.select("group", F.when(of_shard > 1, F.ceil(of_shard * (10 / LARGE))).otherwise(1).alias("pieces")).orderBy("group").collect()
     first, numbered = BUNDLES, []
     for group, pieces in split:
         numbered.append((group, pieces, first))

@@ -23,6 +23,7 @@ from arenaloom.llm.words import Words, carry, covered, hash_words, mix, split_wo
 
 ROUNDS = 3
 PIECE = 16 << 20  # bytes of text that are compared at once
+STEP = 1 << 18  # words that are recompressed at once, and the rest of their last text
 
 
 def recompress(names: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,13 +67,18 @@ def window_symbols(names: np.ndarray, words: Words, size: int) -> np.ndarray:
     that settled any there; 0 if there is none."""
     out = np.zeros(len(names), np.uint64)
     starts = np.flatnonzero(words.window_starts(size))
-    if len(starts):
-        for pair, first, last in recompress(names, words.bounds):
-            place = np.searchsorted(first, starts)
-            found = place < len(pair)
-            place = place[found]
-            inside = last[place] < starts[found] + size
-            out[starts[found][inside]] = pair[place[inside]]
+    # A few texts at a time: the arrays of the rounds take many times the memory of the words.
+    cuts = np.unique(np.append(np.searchsorted(words.bounds, np.arange(0, len(names), STEP)), len(words.bounds) - 1))
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        begin, end = words.bounds[low], words.bounds[high]
+        here = starts[slice(*np.searchsorted(starts, (begin, end)))] - begin
+        if len(here):
+            for pair, first, last in recompress(names[begin:end], words.bounds[low : high + 1] - begin):
+                place = np.searchsorted(first, here)
+                found = place < len(pair)
+                place = place[found]
+                inside = last[place] < here[found] + size
+                out[begin + here[found][inside]] = pair[place[inside]]
     return out
 
 

@@ -17,9 +17,13 @@ from arenaloom.session import shared_dir
 from arenaloom.sources.raw import read_raw
 
 
-def with_text(docs: DataFrame, text: F.Column) -> DataFrame:
-    """``docs`` with another text and its length."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint"))
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document as a ``row`` beside its text, its source and a ``key``, so that none of its columns is in the way.
+
+    Rows may share an id or lack one, so the key has a checksum of the whole row, too; null ids come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", "source", key.alias("key"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,38 +41,47 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    # Rows may share an id or lack one, so the key has the content, too; null ids come last.
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Repeated rows are copies of each other, and so are all null and empty texts.  An empty table stays empty.
+    """
     shared_dir(spark)
-    keyed = docs.withColumn("key", key)
-    groups = simhash.near_duplicates(keyed, id_col="key")
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows, id_col="key")
     first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
-    return keyed.join(first, "key").dropDuplicates(["key"]).select(docs.columns)
+    return rows.join(first, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document of which nothing is left goes."""
+    """Cut passages that an earlier document has; a document of which nothing is left goes.
+
+    So do null and empty texts.  Rows that share an id aren't compared with each other.  An empty table stays empty.
+    """
     left = substrings.remove_repeats(docs, keep=docs.columns)
-    whole = F.col("n_removed") == 0
-    cut = with_text(left.select("row.*", F.when(whole, F.col("row.text")).otherwise(F.col("kept")).alias("left")), F.col("left"))
-    return cut.where(F.coalesce(F.col("text"), F.lit("")) != "").select(docs.columns)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
+    return left.where(F.coalesce(text, F.lit("")) != "").select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source has its target share of words.
 
     Where the mix takes only a part of a document, a draw by that part decides on one more copy or none.
+    Repeated rows share the copies that all of them get.  A null source is a source of its own, and texts without
+    words are kept or left out like their source.  An empty table stays empty.
     """
-    keyed = docs.withColumn("key", F.xxhash64(*docs.columns))
+    rows = keyed(docs)
     drawn = F.pmod(F.xxhash64("key", F.lit("part")), F.greatest("size", F.lit(1))) < F.col("extra_words")
-    copies = mixing.mix(keyed, id_col="key").groupBy("key").agg(F.sum(F.col("copies") + drawn.cast("int")).alias("copies"))
-    mixed = keyed.dropDuplicates(["key"]).join(copies, "key").where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    copies = mixing.mix(rows, id_col="key").groupBy("key").agg(F.sum(F.col("copies") + drawn.cast("int")).alias("copies"))
+    mixed = rows.dropDuplicates(["key"]).join(copies, "key").where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of at most 2048, beside similar documents."""
+    """Place all tokens in sequences of at most 2048, beside similar documents.
+
+    A null or empty text has its end token only; repeated rows are placed each for itself; an empty table gives no piece.
+    """
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -188,6 +189,45 @@ def test_mix_meets_its_targets(docs, rows, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    texts = [*["few copies " * 9] * 5, *["many copies " * 9] * 200, *(f"text {i} " * (i % 17) for i in range(300))]
+    found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), shards=6).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert {text.split()[0] for text, where in shards.items() if len(where) > 1} == {"many"}  # over a third of all bytes
+    loads = np.bincount([r.shard for r in found], [r.size for r in found])
+    assert loads.max() < 1.05 * loads.min()
+
+
+# Columns named like those that the stages use themselves.
+CLASHING = ["key", "copies", "copy", "left", "row", "kept", "id", "content", "size", "lang_pred", "fingerprint", "component_id", "words"]
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda s: s[0])
+def test_stages_keep_every_column(spark, rows, stage):
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{c} string" for c in CLASHING)
+    docs = spark.createDataFrame([(*r[:4], *[f"{c} {i}" for c in CLASHING]) for i, r in enumerate(rows)], schema)
+    docs = docs.union(docs.limit(5)).checkpoint()  # repeated rows
+    out = stage[1](spark, docs, "")
+    assert out.columns == docs.columns
+    found = out.collect()
+    assert len(found) > 20
+    for r in found:
+        places = {r[c].removeprefix(f"{c} ") for c in CLASHING}
+        assert len(places) == 1
+        assert r.doc_id == rows[int(places.pop())][0]
+    assert stage[1](spark, docs.limit(0), "").count() == 0
+
+
+def test_whole_pipeline(spark, rows, tmp_path):
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.agg(F.max("length")).first()[0] <= 2048
+    assert pieces.select("doc_id").distinct().count() > 10  # most texts are made of the same twelve passages
+
+
 def test_mixed_documents_stay_whole(spark, docs, rows, none):
     found = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert found.keys() <= {r[1] for r in rows} and sum(found.values()) > len(rows)
