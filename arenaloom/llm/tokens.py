@@ -10,6 +10,7 @@ drop white space and for byte-level ones that join one leading space to the word
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -29,7 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts by one tokenizer file; at most ``limit`` distinct pieces are kept between calls."""
+    """Encodes texts by one tokenizer file; about ``limit`` distinct pieces are kept between calls.
+
+    They lie in two halves.  When the newer one is full, it takes the place of the older one, from which
+    pieces that occur again come back, so the frequent ones stay.
+    """
 
     def __init__(self, path: str, limit: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -38,6 +43,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -53,15 +59,21 @@ class TextEncoder:
         starts = [0, *(4 * ends).tolist()]
         return [data[a:b] for a, b in zip(starts, (4 * (ends - len(mark))).tolist(), strict=False)]
 
+    def _recall(self, pieces: Iterable[str]) -> None:
+        known, older = self.known, self.older
+        known.update([(p, older[p]) for p in pieces if p in older and p not in known])
+
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces; a word and the punctuation after it are looked up apart."""
+        if 2 * len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
         known = self.known
+        self._recall(pieces)
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > self.limit:
-            known.clear()
-            new = pieces
         stems = [s if (s := p.rstrip(".,;:!?"))[-1:].isalnum() else p for p in new]
-        parts = {*stems, *(p[len(s) :] for p, s in zip(new, stems, strict=True))} - known.keys()
+        parts = {*stems, *(p[len(s) :] for p, s in zip(new, stems, strict=True))}
+        self._recall(parts)
+        parts -= known.keys()
         spaced = [p for p in parts if p[:1] == " " and MARK[1] not in p]
         known.update(zip(spaced, self._encode_spaced(spaced), strict=True))
         others = [p for p in parts if p not in known]
