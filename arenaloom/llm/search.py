@@ -25,6 +25,9 @@ BLOCK = 32  # documents
 SHARD_BYTES = 16 << 20  # of text
 # Terms of the queries that are sent to all shards at once; further queries follow in another round.
 ROUND_TERMS = 4_000_000
+# Tasks that share the shards in each round.  A task returns k documents for a query however many shards it has,
+# and its later shards need only beat those; more queries give more rounds, and so more tasks.
+TASKS = 8
 K1, B = 1.2, 0.75
 
 
@@ -83,15 +86,23 @@ class Shard:
         self.begin = np.searchsorted(self.block_first, ends - df)
         self.count = np.searchsorted(self.block_first, ends) - self.begin
 
-    def best(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The documents with the ``k`` highest scores over 0, and others with the same score as the last."""
+    def best(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The documents with the ``k`` highest scores over 0, and others with the same score as the last.
+
+        Those that score less than ``least``, the score to beat from other shards, may be left out.
+        """
         place = np.minimum(np.searchsorted(self.term, terms), max(0, len(self.term) - 1))
         here = self.term[place] == terms if len(self.term) else np.zeros(len(terms), bool)
         place, idf = place[here], idf[here]
         at, factor = _ranges(self.begin[place], self.count[place], idf)
         bound = np.bincount(self.block[at], factor * self.block_max[at], -(-self.size // BLOCK))
-        scores, least = np.zeros(self.size), 0.0
+        # Rounding may put a bound or a score just under one that it equals.
+        floor = least * (1 - 1e-9) - 1e-9
         todo = np.argsort(-bound)[: np.count_nonzero(bound)]
+        todo = todo[bound[todo] >= floor]
+        if not len(todo):
+            return todo, np.empty(0)
+        scores = np.zeros(self.size)
         step = max(1, -(-k // BLOCK))
         while len(todo):
             now, todo = todo[:step], todo[step:]
@@ -101,11 +112,10 @@ class Shard:
             posting, weight = _ranges(self.block_first[at[mine]], self.block_size[at[mine]], factor[mine])
             scores += np.bincount(self.doc[posting], weight * self.weight[posting], self.size)
             if self.size > k:
-                least = np.partition(scores, -k)[-k]
-            # Rounding may put a bound just under a score that it equals.
-            todo = todo[bound[todo] >= least * (1 - 1e-9)]
+                floor = max(floor, np.partition(scores, -k)[-k] * (1 - 1e-9))
+            todo = todo[bound[todo] >= floor]
             step *= 4
-        found = np.flatnonzero((scores >= least) & (scores > 0))
+        found = np.flatnonzero((scores >= floor) & (scores > 0))
         return found, scores[found]
 
 
@@ -149,17 +159,24 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, text: str =
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             owners, bounds, terms, idf = sent.value
+            # The best documents of each query so far, as (score, whether it has an id, id) in order of rank.
+            best: list[list[tuple]] = [[] for _ in range(len(bounds) - 1)]
             for batch in batches:
                 for i in range(batch.num_rows):
                     ids, term, *rest = (batch[c][i].values for c in ("ids", "term", "df", "doc", "uses", "length"))
                     shard = Shard(term.to_numpy().view(np.uint64), *(x.to_numpy() for x in rest), mean)
-                    best = [shard.best(terms[a:b], idf[a:b], k) for a, b in zip(bounds, bounds[1:], strict=False)]
-                    if best:
-                        query = owners.take(pa.array(np.repeat(np.arange(len(best)), [len(d) for d, _ in best])))
-                        doc, score = (np.concatenate(x) for x in zip(*best, strict=True))
-                        yield pa.RecordBatch.from_arrays([query, ids.take(pa.array(doc)), pa.array(score)], ["query_id", "id", "score"])
-
-        found.append(index.mapInArrow(run, f"query_id {kind}, id {kind}, score double"))
+                    for query, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+                        known = best[query]
+                        doc, score = shard.best(terms[a:b], idf[a:b], k, -known[-1][0] if len(known) == k else 0.0)
+                        if len(doc):
+                            new = zip((-score.round(9)).tolist(), ids.take(pa.array(doc)).to_pylist(), strict=True)
+                            best[query] = sorted([*known, *((s, x is not None, x if x is not None else 0) for s, x in new)])[:k]
+            rows = [(query, x if there else None, -s) for query, known in enumerate(best) for s, there, x in known]
+            if rows:
+                query, doc, score = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([owners.take(pa.array(query)), pa.array(doc, owners.type), pa.array(score)], ["query_id", "id", "score"])
+
+        found.append(index.coalesce(TASKS).mapInArrow(run, f"query_id {kind}, id {kind}, score double"))
     score = F.round("score", 9)  # sums differ in their last digits between shards
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = reduce(DataFrame.union, found).withColumn("score", score).withColumn("rank", F.row_number().over(order))
