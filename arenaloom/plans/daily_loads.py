@@ -19,7 +19,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom import settings
 from arenaloom.functions.keys import natural_key_id
 from arenaloom.operators import normalize as N
 from arenaloom.operators.filters import attach_game, eligible_tournaments

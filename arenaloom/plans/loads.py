@@ -174,11 +174,12 @@ def refreshed_games(game_config: DataFrame) -> DataFrame:
 
 
 def complete_squads(extracts: DataFrame, game_config: DataFrame) -> DataFrame:
-    """Games whose rosters may be replaced: the latest squad extract of their wiki isn't incomplete.
+    """Games whose rosters may be replaced: the squad extract of their wiki that ended last isn't incomplete.
 
-    ``extracts`` has one row per paged fetch, with ``endpoint``, ``wiki`` and ``complete``.
+    ``extracts`` has one row per paged fetch, with ``endpoint``, ``wiki``, ``complete`` and ``at``, the order in
+    which they ended.
     """
-    latest = extracts.where("endpoint = 'squadplayer'").groupBy("wiki").agg(F.max_by("complete", "extract_id").alias("complete"))
+    latest = extracts.where("endpoint = 'squadplayer'").groupBy("wiki").agg(F.max_by("complete", "at").alias("complete"))
     failed = latest.where("not complete").select("wiki")
     return refreshed_games(game_config.join(failed, "wiki", "left_anti"))
 

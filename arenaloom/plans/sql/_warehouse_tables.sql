@@ -64,7 +64,7 @@ tr_weighted AS (
     printf('%.2f',
       (CASE regexp_replace(COALESCE(e.tier, ''), '^{ws}+|{ws}+$', '', 'g')
          WHEN '1' THEN 100 WHEN '2' THEN 75 WHEN '3' THEN 50 WHEN '4' THEN 25
-         WHEN 'Qualifier' THEN 15 WHEN 'Show Match' THEN 10 ELSE 10 END)::DOUBLE * 0.7::DOUBLE
+         WHEN 'Qualifier' THEN 15 ELSE 10 END)::DOUBLE * 0.7::DOUBLE
       + ((CASE WHEN e.prize IS NULL THEN 0.0
                WHEN b.max_prize > b.min_prize THEN least(1.0, greatest(0.0, (e.prize - b.min_prize) / (b.max_prize - b.min_prize)))
                WHEN b.max_prize = b.min_prize AND e.prize > 0 THEN 1.0 ELSE 0.0 END) * 100.0::DOUBLE) * 0.3::DOUBLE

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arenaloom import settings
 from arenaloom.operators.resolve import prepare_matches, validate_matches
 from arenaloom.plans import loads as L
+from arenaloom.plans.page_loads import ended_extracts
 from arenaloom.sources.raw import RAW_TABLES, Landing, table_path
 from arenaloom.schemas import TABLES
-from arenaloom.sources.pages import assemble_extract
 from arenaloom.session import path_exists, shared_dir
 from arenaloom.sources.tables import read_table
 
@@ -173,7 +173,7 @@ def refresh_warehouse(
     if not _done(spark, target, ["teams", "players", "team_rosters"]):
         teams, players, rosters = L.load_rosters(
             raw.raw_squad, game_config, out("teams_loaded"), out("players_loaded"), stored("team_rosters"),
-            L.complete_squads(assemble_extract(raw.landed_pages)[0], game_config) if prev and has_pages else None,
+            L.complete_squads(ended_extracts(raw.landed_pages, game_config)[0], game_config) if prev and has_pages else None,
         )
         write(teams, "teams")
         write(players, "players")

@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaloom import settings
 from arenaloom.functions.keys import natural_key_id
 from arenaloom.operators import filters as FL
 from arenaloom.operators import integrity as I

@@ -21,7 +21,6 @@ TIER_SCORES = {
     "3": 50,
     "4": 25,
     "Qualifier": 15,
-    "Show Match": 10,
 }
 DEFAULT_TIER_SCORE = 10
 # Share of the weight given to the tier score and to the scaled prize pool.

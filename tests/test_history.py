@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from arenaloom.operators import history as H
 from arenaloom.plans import history_jobs as jobs
-from arenaloom.plans.page_loads import passed_over, teams_and_squads
+from arenaloom.plans.loads import complete_squads
+from arenaloom.plans.page_loads import ended_extracts, passed_over, teams_and_squads
 from arenaloom.plans.warehouse import open_warehouse
 from arenaloom.sources.raw import RAW_TABLES, Landing, read_raw, table_path
 from arenaloom.sources.tables import publish_dataset
@@ -164,3 +165,12 @@ def test_pools_do_not_depend_on_sides_or_repeats(spark):
     assert found == {2: (2, 3, 2), 3: (2, 3, 2), 5: (2, 3, 2), 7: (7, 1, 1), 8: (8, 2, 2), 9: (8, 2, 2)}
     turned = [(i, g, b, a) for i, g, a, b in [*rows, ("f", *rows[0][1:])]]
     assert {r.team_id: r.pool_id for r in jobs.pools(spark.createDataFrame(turned, schema)).collect()} == {t: p[0] for t, p in found.items()}
+
+
+def test_rosters_follow_the_extract_that_ended_last(spark, data_dir):
+    games = read_raw(spark, f"{data_dir}/sf0.001", "game_config")
+    full, short = [{"id": "a"}, {"id": "b"}], [{"id": "a"}]
+    for late, expected in ((full, False), (short, True)):  # a full page with nothing after it is a fetch that broke off
+        rows = rows_of(spark, "landed_pages", [page(9, "squadplayer", 0, 1, short if late is full else full), page(2, "squadplayer", 0, 5, late)])
+        complete = complete_squads(ended_extracts(rows, games)[0], games)
+        assert ("cs2" in {r.game_id for r in complete.collect()}) == expected
