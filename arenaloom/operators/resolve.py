@@ -106,13 +106,11 @@ def _probes(matches: DataFrame) -> DataFrame:
     )
 
 
-def resolve_tournament_probes(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Resolve each distinct (game_id, label, series_day) probe to a tournament.
+def tournament_hits(matches: DataFrame, tournaments: DataFrame, *carried: str) -> DataFrame:
+    """Every tournament that a distinct (game_id, label, series_day) probe may mean.
 
-    The first candidate (by rank) with a same-game, same-name tournament covering the
-    day wins, latest start first; failing that, candidate 0 only, nearest start date,
-    earlier start on ties.  Returns game_id, label, series_day, tournament_id,
-    matched_by, candidate_rank.
+    Returns the probe, tournament_id, covers, candidate_rank, ``fit`` (the smallest is the best hit) and the
+    tournaments' columns ``carried``.
     """
     probes = _probes(matches)
     # Candidates are expanded once per distinct label, then attached to the probes.
@@ -126,6 +124,7 @@ def resolve_tournament_probes(matches: DataFrame, tournaments: DataFrame) -> Dat
         "tournament_id",
         "start_date",
         "end_date",
+        *carried,
     ).where(F.col("start_date").isNotNull())
     j = exploded.join(t, ["game_id", "candidate"], "inner")
     covers = F.coalesce(
@@ -139,9 +138,21 @@ def resolve_tournament_probes(matches: DataFrame, tournaments: DataFrame) -> Dat
         F.abs(F.datediff("series_day", "start_date")).alias("distance"),
         F.col("start_date"),
     )
-    best = F.min_by(F.struct("tournament_id", "covers", "candidate_rank"), order)
+    return j.select("game_id", "label", "series_day", "tournament_id", "covers", "candidate_rank", order.alias("fit"), *carried)
+
+
+def resolve_tournament_probes(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Resolve each distinct (game_id, label, series_day) probe to a tournament.
+
+    The first candidate (by rank) with a same-game, same-name tournament covering the
+    day wins, latest start first; failing that, candidate 0 only, nearest start date,
+    earlier start on ties.  Returns game_id, label, series_day, tournament_id,
+    matched_by, candidate_rank.
+    """
+    best = F.min_by(F.struct("tournament_id", "covers", "candidate_rank"), "fit")
     return (
-        j.groupBy("game_id", "label", "series_day")
+        tournament_hits(matches, tournaments)
+        .groupBy("game_id", "label", "series_day")
         .agg(best.alias("b"))
         .select(
             "game_id",
@@ -255,24 +266,31 @@ def prepare_matches(
     )
 
 
-def validate_matches(prepared: DataFrame, teams: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Resolve prepared matches against teams and tournaments and give each its series row
-    or the first reason it is rejected.  See ``normalize_matches``."""
-    m = resolve_tournament(prepared.drop("label"), tournaments)
-    m = resolve_opponents(m, teams)
-    match_id = strip(F.coalesce(F.col("match2id"), F.lit("")))
+def reject_reason(tournament_id: Column, team1_id: Column, team2_id: Column) -> Column:
+    """The first reason to reject a prepared match that resolves to these ids; NULL if there is none."""
     named_1 = F.coalesce(F.col("name_1") != "", F.lit(False))
     named_2 = F.coalesce(F.col("name_2") != "", F.lit(False))
-    unknown_team = (named_1 & F.col("team1_id").isNull()) | (named_2 & F.col("team2_id").isNull())
-    reason = (
-        F.when(match_id == "", "missing_id")
+    return (
+        F.when(strip(F.coalesce(F.col("match2id"), F.lit(""))) == "", "missing_id")
         .when(F.col("series_ts").isNull(), "bad_date")
-        .when(F.col("tournament_id").isNull(), "unknown_tournament")
+        .when(tournament_id.isNull(), "unknown_tournament")
         .when(~F.col("opp_is_list") | (F.col("opp_count") < 2), "bad_opponents")
-        .when(unknown_team, "unknown_team")
+        .when((named_1 & team1_id.isNull()) | (named_2 & team2_id.isNull()), "unknown_team")
         .when(~(named_1 & named_2 & F.col("opp1_is_object") & F.col("opp2_is_object")), "bad_opponents")
         .when(F.col("best_of").isNull(), "bad_best_of")
     )
+
+
+def validate_matches(prepared: DataFrame, teams: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Resolve prepared matches against teams and tournaments and give each its series row
+    or the first reason it is rejected.  See ``normalize_matches``."""
+    return judge_matches(resolve_opponents(resolve_tournament(prepared.drop("label"), tournaments), teams))
+
+
+def judge_matches(m: DataFrame, *carried: str) -> DataFrame:
+    """The series row of each resolved match, or the first reason it is rejected, and the columns ``carried``."""
+    match_id = strip(F.coalesce(F.col("match2id"), F.lit("")))
+    reason = reject_reason(F.col("tournament_id"), F.col("team1_id"), F.col("team2_id"))
     m = m.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     side = E.winner_side("winner")
@@ -296,6 +314,7 @@ def validate_matches(prepared: DataFrame, teams: DataFrame, tournaments: DataFra
         "fetched_at",
         "reject_reason",
         *[F.when(ok, c).alias(k) for k, c in accepted.items()],
+        *carried,
     )
 
 

@@ -28,9 +28,9 @@ class BucketedTable:
         if not path_exists(spark, path):
             self.replace(spark.createDataFrame([], self.schema))
 
-    def bucket(self) -> Column:
-        """The folder of a row."""
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias(BUCKET)
+    def bucket(self, *keys: str) -> Column:
+        """The folder of a row; ``keys`` are the columns with its key, if they have other names."""
+        return F.pmod(F.xxhash64(*(keys or self.keys)), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some folders, with their ``bucket``."""

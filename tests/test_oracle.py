@@ -3,7 +3,7 @@
 import pytest
 
 from arenaloom.oracle import oracle_queries
-from arenaloom.plans import history_jobs, record_jobs, warehouse_jobs
+from arenaloom.plans import history_jobs, name_jobs, record_jobs, warehouse_jobs
 from arenaloom.streaming import series_stream
 from arenaloom.testing import compare
 
@@ -11,7 +11,7 @@ ORDERED = {"team_match_counts", "tournament_match_counts", "tournaments_without_
 
 
 def job(name):
-    for mod in (record_jobs, warehouse_jobs, history_jobs, series_stream):
+    for mod in (record_jobs, warehouse_jobs, history_jobs, name_jobs, series_stream):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
