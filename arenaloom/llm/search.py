@@ -5,13 +5,18 @@ documents that contain it, in blocks of neighbouring documents with the highest
 adds up those block maxima first.  Only blocks that could beat the query's k-th best document so far are
 scored, the most promising first.  All shards weigh terms by the document counts of the whole corpus, so
 the best of all shards' results are the exact result.
+
+Shards are searched in groups, each about ``GROWTH`` times as large as all before it.  A query takes its k-th best
+score so far along to the next group, where few documents beat it: about k * GROWTH in a group, however many
+shards it has.  So the results to sort grow with the queries, not with queries times shards.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ BLOCK = 32  # documents
 SHARD_BYTES = 16 << 20  # of text
 # Terms of the queries that are sent to all shards at once; further queries follow in another round.
 ROUND_TERMS = 4_000_000
+GROWTH = 8
 K1, B = 1.2, 0.75
 
 
@@ -135,7 +141,10 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, text: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     lists = f"ids array<{kind}>, term array<bigint>, df array<bigint>, doc array<int>, uses array<int>, length array<bigint>"
     rows.mapInArrow(_index, lists).write.option("compression", "zstd").parquet(path)
-    index = spark.read.parquet(path)
+    # One shard in GROWTH is of group 1 or higher, one in GROWTH of these of group 2 or higher, and so on.
+    drawn = F.pmod(F.xxhash64("ids", "length"), F.lit(1 << 40)) + 1
+    index = spark.read.parquet(path).withColumn("group", F.floor((math.log(1 << 40) - F.log(drawn)) / math.log(GROWTH)))
+    groups = sorted((g for (g,) in index.select("group").distinct().collect()), reverse=True) or [0]
 
     total = index.agg(F.sum(F.size("ids")), F.sum(F.aggregate("length", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()
     n, mean = total[0] or 0, (total[1] or 0) / max(1, total[0] or 0) or 1.0
@@ -146,7 +155,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, text: str =
     weighted = asked.join(terms, "term").select("id", "term", idf.alias("idf")).checkpoint()
     rounds = max(1, -(-weighted.count() // ROUND_TERMS))
 
-    found = []
+    found: list[DataFrame] = []
     for number in range(rounds):
         part = weighted.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == number).orderBy("id").toArrow()
         owners = part["id"].combine_chunks().dictionary_encode("encode")
@@ -154,7 +163,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, text: str =
         bounds = np.append(np.flatnonzero(np.diff(owners.indices.to_numpy(), prepend=-1)), len(part))
         sent = spark.sparkContext.broadcast((owners.dictionary, bounds, part["term"].to_numpy().view(np.uint64), part["idf"].to_numpy()))
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], sent=sent, least=None) -> Iterator[pa.RecordBatch]:
             owners, bounds, terms, idf = sent.value
             # The best documents of each query so far, as (score, whether it has an id, id) in order of rank.
             best: list[list[tuple]] = [[] for _ in range(len(bounds) - 1)]
@@ -164,16 +173,28 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, text: str =
                     shard = Shard(term.to_numpy().view(np.uint64), *(x.to_numpy() for x in rest), mean)
                     for query, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                         known = best[query]
-                        doc, score = shard.best(terms[a:b], idf[a:b], k, -known[-1][0] if len(known) == k else 0.0)
+                        beaten = -known[-1][0] if len(known) == k else 0.0
+                        doc, score = shard.best(terms[a:b], idf[a:b], k, max(beaten, least.value[query]))
                         if len(doc):
                             new = zip((-score.round(9)).tolist(), ids.take(pa.array(doc)).to_pylist(), strict=True)
                             best[query] = sorted([*known, *((s, x is not None, x if x is not None else 0) for s, x in new)])[:k]
             rows = [(query, x if there else None, -s) for query, known in enumerate(best) for s, there, x in known]
             if rows:
                 query, doc, score = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([owners.take(pa.array(query)), pa.array(doc, owners.type), pa.array(score)], ["query_id", "id", "score"])
-
-        found.append(index.mapInArrow(run, f"query_id {kind}, id {kind}, score double"))
+                arrays = [pa.array(query), owners.take(pa.array(query)), pa.array(doc, owners.type), pa.array(score)]
+                yield pa.RecordBatch.from_arrays(arrays, ["query", "query_id", "id", "score"])
+
+        least, mine = np.zeros(max(0, len(bounds) - 1)), []
+        for group in groups:
+            shards = index.where(F.col("group") == group).drop("group")
+            search = partial(run, least=spark.sparkContext.broadcast(least))
+            mine.append(shards.mapInArrow(search, f"query bigint, query_id {kind}, id {kind}, score double").checkpoint())
+            if group != groups[-1]:
+                scores = F.sort_array(F.collect_list("score"), asc=False)
+                known = reduce(DataFrame.union, mine).groupBy("query").agg(F.get(scores, F.lit(k - 1)).alias("least")).where("least > 0").toArrow()
+                least = least.copy()
+                least[known["query"].to_numpy()] = known["least"].to_numpy()
+        found += mine
     score = F.round("score", 9)  # sums differ in their last digits between shards
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = reduce(DataFrame.union, found).withColumn("score", score).withColumn("rank", F.row_number().over(order))

@@ -317,7 +317,7 @@ def test_search_finds_the_best_of_all(docs, rows, none):
         return sum(math.log(1 + (len(corpus) - df[w] + 0.5) / (df[w] + 0.5)) * doc[w] * 2.2 / (doc[w] + norm) for w in query if w in doc)
 
     found = {}
-    for r in search.top_documents(docs, docs.where("doc_id % 9 = 0"), k=4).collect():
+    for r in search.top_documents(docs.repartition(40), docs.where("doc_id % 9 = 0"), k=4).collect():
         found.setdefault(r.query_id, []).append(r)
     for i, query in corpus:
         if i is not None and i % 9 == 0:
