@@ -106,7 +106,8 @@ class Shard:
         if not len(todo):
             return todo, np.empty(0)
         scores = np.zeros(self.size)
-        step = max(1, -(-k // BLOCK))
+        # With a score to beat, what is left is scored at once: it would hardly rise.
+        step = len(todo) if least > 0 else max(1, -(-k // BLOCK))
         while len(todo):
             now, todo = todo[:step], todo[step:]
             chosen = np.zeros(len(bound), bool)
