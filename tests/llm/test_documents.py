@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -288,6 +289,27 @@ def test_forest_rejects_few_signs_beside_many(spark):
     assert all(r.kept == (r.doc_id % 16 > 1) for r in quality.judge(docs, labels).collect())
 
 
+def test_forest_threshold_is_set_on_every_labelled_document(spark):
+    # Made-up prose; the documents with signs come last in the order of their ids' hashes.
+    n = F.row_number().over(Window.orderBy(F.xxhash64("doc_id")))
+    ids = spark.range(20_500).withColumnRenamed("id", "doc_id").withColumn("quality", (n <= 20_400).cast("int"))
+    prose = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(24)), lambda i: F.crc32(F.concat_ws(":", "doc_id", i).cast("binary"))), " ")
+    docs = ids.withColumn("text", F.when(F.col("quality") == 1, prose).otherwise(F.replace(prose, F.lit(" "), F.lit("$$$ ")))).checkpoint()
+    found = quality.judge(docs.select("doc_id", "text"), docs.select("doc_id", "quality")).join(docs, "doc_id")
+    assert {(r.quality, r.kept): r["count"] for r in found.groupBy("quality", "kept").count().collect()} == {(1, True): 20_400, (0, False): 100}
+
+
+def test_threshold_is_the_same_however_scores_are_dealt(spark):
+    rng = np.random.default_rng(3)  # made-up scores, many of them equal
+    rows = [(float(s), bool(rng.random() > s * 1.1)) for s in rng.integers(0, 1000, 5000) / 1000]
+    cuts = sorted({s for s, _ in rows}, reverse=True)
+    gains = [sum(-10.0 if good else 1.0 for s, good in rows if s >= cut) for cut in cuts]
+    best = int(np.argmax(gains))
+    scored = spark.createDataFrame(rows, "anomaly double, good boolean")
+    assert gains[best] > 0 and quality.threshold(scored) == np.mean(cuts[best : best + 2])
+    assert quality.threshold(scored.where("good")) == quality.threshold(scored.limit(0)) == np.inf
+
+
 def test_languages_and_spans(spark, none):
     rng = np.random.default_rng(4)  # made-up languages: each has its own syllables
     syllables = {"aa": ["ka", "lo", "mi", "ra"], "bb": ["sch", "und", "er", "ung"], "cc": ["да", "не", "то", "ко"]}
