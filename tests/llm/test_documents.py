@@ -3,9 +3,11 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import Window
@@ -16,6 +18,7 @@ import corpus_pipeline
 from arenaloom.llm import huffman, language, mixing, packing, quality, search, sharding, simhash, substrings
 from arenaloom.llm.tokens import TextEncoder, tokenizer_file
 from arenaloom.llm.words import hash_words, split_words
+from arenaloom.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, fingerprint string, size int, row int, id string"
 
@@ -348,6 +351,17 @@ def test_search_finds_the_best_of_all(docs, rows, none):
     assert search.top_documents(none, docs).count() == search.top_documents(docs, none).count() == 0
 
 
+def test_search_index_is_held_in_memory_shard_by_shard(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("arenaloom-index-*"))
+    docs = spark.range(5).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 900_000).alias("text")).coalesce(1)
+    assert search.top_documents(docs, docs.where("doc_id = 0"), k=2).count() == 2
+    (index,) = set(folder.glob("arenaloom-index-*")) - before
+    files = [pq.ParquetFile(f).metadata for f in index.glob("*.parquet")]
+    assert max(f.num_rows for f in files) > 1
+    assert all(f.row_group(i).num_rows == 1 for f in files for i in range(f.num_row_groups))
+
+
 @pytest.mark.parametrize("columns", [["text", "id", "doc_id", "row"], ["lang"]])
 def test_kept_columns_come_back_unchanged(docs, rows, columns):
     model = language.learn(docs)
