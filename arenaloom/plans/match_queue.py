@@ -18,18 +18,19 @@ from arenaloom import settings
 from arenaloom.functions.keys import natural_key_id
 from arenaloom.operators import resolve as R
 from arenaloom.operators.filters import eligible_tournaments
+from arenaloom.operators.merge import keep_last
 from arenaloom.operators.normalize import normalize_squad, normalize_teams, tournament_rows
-from arenaloom.plans.loads import accepted_series
 from arenaloom.plans.warehouse import stream_dir
 from arenaloom.schemas import TABLES
 from arenaloom.session import path_exists
 from arenaloom.sources.bucketed import BUCKET, BucketedTable
 from arenaloom.sources.raw import Landing
-from arenaloom.sources.tables import conform_table, publish_dataset
+from arenaloom.sources.tables import publish_dataset, table_columns
 
 QUEUE = "src_seq bigint, match2id string, game_id string, landing_day date, first_reason string, accepted_day date, last_reason string"
 DAYS = "landing_day date, records bigint"
 PROBE = ["game_id", "label", "series_day"]
+SERIES = ", ".join(f"{name} {kind}" for name, kind, _ in TABLES["match_series"].columns)
 WAITING = ["unknown_team", "unknown_tournament"]
 
 
@@ -115,23 +116,52 @@ def accepted_periods(resolved: DataFrame) -> DataFrame:
     return judged.where("reject_reason IS NULL AND (until IS NULL OR since < until)")
 
 
+def series_changes(accepted: DataFrame) -> DataFrame:
+    """What each day changes in ``match_series``: a match id's row from ``landing_day`` on, not ``stored`` if it goes.
+
+    Of an id's accepted rows, that of the higher game_order counts, then the lowest src_seq, as in ``accepted_series``.
+    """
+    first = F.struct((-F.col("game_order")).alias("order"), "src_seq")
+    days = accepted.select("match2id", F.explode(F.array("since", "until")).alias("landing_day")).where("landing_day IS NOT NULL")
+    holds = _holds(F.col("since"), F.col("until"), F.col("landing_day"))
+    row = F.min_by(F.struct(*R.SERIES_COLUMNS[1:]), F.when(holds, first)).alias("row")
+    rows = accepted.join(days.distinct(), "match2id").groupBy("match2id", "landing_day").agg(row)
+    before = F.lag("row").over(Window.partitionBy("match2id").orderBy("landing_day"))
+    changed = rows.withColumn("before", before).where("NOT row <=> before")
+    series = table_columns("match_series", {c: F.col(f"row.{c}") for c in R.SERIES_COLUMNS[1:]} | {"series_lp_matchid": F.col("match2id")})
+    return changed.select(*series, F.col("row").isNotNull().alias("stored"), "landing_day")
+
+
 class MatchQueue:
     """Queue and series under ``folder``, kept current with what lands.
 
     Matches are parsed once, on the first run after they land.  A run resolves the parsed matches against the
-    histories of names, then writes ``match_series`` for each new day, in the folders with a match that the day
-    changes.
+    histories of names.  For each new day it writes what the day changes in ``match_series``, so that the table can be
+    read as of any day, and then the table as of the last one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         self.spark, self.folder = spark, folder
-        row = ", ".join(f"{name} {kind}" for name, kind, _ in TABLES["match_series"].columns)
-        self.table = BucketedTable(spark, f"{folder}/match_series", row, ["series_lp_matchid"], buckets)
+        self.table = BucketedTable(spark, f"{folder}/match_series", SERIES, ["series_lp_matchid"], buckets)
 
     def series(self) -> DataFrame:
         """``match_series`` as of the last landed day."""
         return self.table.read().where("series_lp_matchid IS NOT NULL").drop(BUCKET)
 
+    def changes(self) -> DataFrame:
+        """What each landed day changed in ``match_series``."""
+        path = f"{self.folder}/match_series_days"
+        found = self.spark.read.schema(f"{SERIES}, stored boolean, landing_day date").parquet(path)
+        return found.where("series_lp_matchid IS NOT NULL")
+
+    def series_on(self, day: _dt.date) -> DataFrame:
+        """``match_series`` as it was at the end of ``day``."""
+        return self._latest(self.changes().where(F.col("landing_day") <= F.lit(day)))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = keep_last(changes, ["series_lp_matchid"], "landing_day")
+        return latest.where("stored").drop("stored", "landing_day")
+
     def queue(self) -> DataFrame:
         """Every match that was ever queued."""
         return self.spark.read.schema(QUEUE).parquet(f"{self.folder}/queue")
@@ -153,9 +183,7 @@ class MatchQueue:
         if not days:
             return
         new = R.prepare_matches(matches.where(landing_day() >= F.lit(days[0])), games, as_of).withColumn("landing_day", landing_day())
-        path = f"{self.folder}/parsed"
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_day").parquet(path)
-        parsed = self.spark.read.schema(new.schema).parquet(path)
+        parsed = self._write_days(new, "parsed")
 
         teams = team_days(landing.raw_teams, landing.raw_squad, games)
         resolved = resolve_over_time(parsed, teams, tournament_periods(landing.raw_tournaments, games, as_of.date()))
@@ -164,19 +192,23 @@ class MatchQueue:
         self._write_series(accepted_periods(resolved), days)
         publish_dataset(counts, f"{self.folder}/days")
 
+    def _write_days(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` in place of those of the same landing days, and read all days back."""
+        path = f"{self.folder}/{name}"
+        # Without the rebalance, every task would write a file for each day.
+        out = rows.hint("rebalance", "landing_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy("landing_day").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _write_series(self, accepted: DataFrame, days: list[_dt.date]) -> None:
-        """Write ``match_series`` as it is at the end of each day, in the folders that the day changes."""
-        accepted = accepted.withColumn(BUCKET, self.table.bucket("match2id")).checkpoint()
-        turns = accepted.select(BUCKET, F.explode(F.array("since", "until")).alias("day")).where("day IS NOT NULL")
-        folders = {r.day: r.found for r in turns.groupBy("day").agg(F.collect_set(BUCKET).alias("found")).collect()}
-        for day in days:
-            if day in folders:
-                touched, end = F.col(BUCKET).isin(folders[day]), F.lit(day)
-                rows = accepted_series(accepted.where(touched & _holds(F.col("since"), F.col("until"), end)))
-                rows = conform_table(rows, "match_series").withColumn(BUCKET, self.table.bucket())
-                # A row without an id keeps a folder from staying as it was when its last series goes.
-                marks = self.spark.range(self.table.buckets).select(F.col("id").cast("int").alias(BUCKET)).where(touched)
-                self.table.replace(rows.unionByName(marks, allowMissingColumns=True).repartition(BUCKET))
+        """Write what each day changes in ``match_series``, then the table as it is at the end of the last one."""
+        # A row without an id keeps a folder from staying as it was when its last series goes.
+        marks = self.spark.createDataFrame([(day,) for day in days], "landing_day date")
+        changes = series_changes(accepted).where(F.col("landing_day") >= F.lit(days[0]))
+        self._write_days(changes.unionByName(marks, allowMissingColumns=True), "match_series_days")
+        rows = self._latest(self.changes()).withColumn(BUCKET, self.table.bucket())
+        marks = self.spark.range(self.table.buckets).select(F.col("id").cast("int").alias(BUCKET))
+        self.table.replace(rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", BUCKET))
 
 
 def retry_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -58,3 +58,17 @@ def test_queue_and_series_equal_full_loads_of_each_day(spark, data_dir, tmp_path
     other.land(Landing(spark, root))
     assert {r.series_lp_matchid: r for r in other.series().collect()} == series
     assert sorted(map(str, other.queue().collect())) == sorted(map(str, queue.queue().collect()))
+
+
+def test_each_day_writes_only_what_it_changes(spark, data_dir, tmp_path):
+    root = str(tmp_path / "landing")
+    landing_in_four_days(spark, data_dir, root)
+    queue = MatchQueue(spark, str(tmp_path / "state"), buckets=4)
+    queue.land(Landing(spark, root))
+    before = {}
+    for day in DAYS:
+        series = load_until(spark, root, day)[1]
+        assert {r.series_lp_matchid: r for r in queue.series_on(day).collect()} == series
+        written = {r.series_lp_matchid for r in queue.changes().where(F.col("landing_day") == F.lit(day)).collect()}
+        assert written == {m for m in before.keys() | series.keys() if before.get(m) != series.get(m)}
+        before = series
