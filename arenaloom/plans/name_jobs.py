@@ -89,7 +89,7 @@ def merge_twin_teams(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_names(prepared: DataFrame, teams: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Names for which matches are rejected: kind, game_id, name and the matches that each one costs."""
-    found = R.resolve_opponents(R.resolve_tournament(prepared.drop("label"), tournaments), teams)
+    found = R.resolve_opponents(R.resolve_tournament(prepared, tournaments), teams)
     reason = R.reject_reason(F.col("tournament_id"), F.col("team1_id"), F.col("team2_id"))
     unknown = F.array_distinct(F.array(*[F.when(F.col(f"team{n}_id").isNull(), F.col(f"name_{n}")) for n in (1, 2)]))
     names = F.when(reason == "unknown_tournament", F.array("label")).when(reason == "unknown_team", unknown)

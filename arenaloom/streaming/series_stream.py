@@ -116,7 +116,7 @@ def resolve_again(spark: SparkSession, target: str, changed_teams: DataFrame, ch
     by_team = prepared.select("_id", "game_id", F.explode(F.array("name_1", "name_2")).alias("name")).join(
         changed_teams, ["game_id", "name"], "left_semi"
     )
-    labels = label_candidates(prepared.select(F.col("label").alias("tournament"))).withColumnRenamed("candidate", "name")
+    labels = label_candidates(prepared).withColumnRenamed("candidate", "name")
     labels = labels.join(changed_tournaments, "name").select("game_id", "label").distinct()
     by_label = prepared.join(labels, ["game_id", "label"], "left_semi")
     ids = by_team.select("_id").union(by_label.select("_id")).distinct()

@@ -1,5 +1,6 @@
 """Plan shape: filters reach the Parquet scan, core jobs stay in the JVM, no cartesian products."""
 
+from arenaloom.operators import resolve
 from arenaloom.plans import record_jobs, warehouse_jobs
 
 
@@ -35,3 +36,10 @@ def test_hot_keys_are_not_ranked_or_windowed_in_one_task(spark, data_dir):
     for job, absent in checks.items():
         plan = plan_text(job(spark, root))
         assert absent not in plan, (job.__name__, absent)
+
+
+def test_cleaned_labels_are_not_cleaned_again(spark):
+    matches = spark.createDataFrame([], "src_seq bigint, game_id string, tournament string, label string, series_day date")
+    tournaments = spark.createDataFrame([], "game_id string, tournament_name string, tournament_id bigint, start_date date, end_date date")
+    for join in (resolve.tournament_nearest_join, resolve.tournament_interval_join):
+        assert "translate(" not in join(matches, tournaments)._jdf.queryExecution().analyzed().toString()
