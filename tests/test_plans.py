@@ -38,6 +38,10 @@ def test_hot_keys_are_not_ranked_or_windowed_in_one_task(spark, data_dir):
         assert absent not in plan, (job.__name__, absent)
 
 
+def test_match_times_are_parsed_once(spark, data_dir):
+    assert plan_text(record_jobs.finished_matches(spark, f"{data_dir}/sf0.001")).count("timestampadd(MINUTE") == 1
+
+
 def test_cleaned_labels_are_not_cleaned_again(spark):
     matches = spark.createDataFrame([], "src_seq bigint, game_id string, tournament string, label string, series_day date")
     tournaments = spark.createDataFrame([], "game_id string, tournament_name string, tournament_id bigint, start_date date, end_date date")
