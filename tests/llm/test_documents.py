@@ -54,7 +54,7 @@ def none(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_encoding_whole_texts(name):
-    texts = [*made_up_texts(), "a \nb", "x  y", " lead", "end ", "don't. \x01 \x01", "<|endoftext|> z", "É é ́x"]
+    texts = [*made_up_texts(), "a \nb", "x  y", " lead", "end ", "don't. \x01 \x01", "<|endoftext|> z", "É é ́x", "É. “İ.” —\n\u2003a"]
     encoder = TextEncoder(tokenizer_file(name), limit=50)
     whole = Tokenizer.from_file(tokenizer_file(name))
     for _ in range(2):  # the second time from what is kept
@@ -63,6 +63,22 @@ def test_ids_equal_those_of_encoding_whole_texts(name):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 7]
 
 
+def test_words_beside_long_gaps_and_breaks_are_encoded_once():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    inner, sent = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return inner.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(["one", "two", "six"], 40) + rng.choice([" ", "  ", "\n", ". ", ",\n"], 40)) for _ in range(200)]
+    encoder.encode(pa.array(texts), 7)
+    assert sum(map(len, sent)) < 1000 < sum(map(len, texts))
+
+
 def test_code_is_limited_and_complete():
     counts = np.array([0, *(2**i for i in range(40))])
     lengths = huffman.code_lengths(counts, 12)
