@@ -9,7 +9,7 @@ from arenaloom.functions import entities as E
 from arenaloom.functions import opponents as O
 from arenaloom.functions.dates import parse_day, parse_instant
 from arenaloom.functions.keys import natural_key_id
-from arenaloom.functions.text import clean_name
+from arenaloom.functions.text import WHITESPACE, WHITESPACE_CLASS, clean_name, strip
 from arenaloom.operators.normalize import prize_value, squad_team_name, weight_expr
 from arenaloom.operators.resolve import name_candidates
 
@@ -81,6 +81,13 @@ def test_instants(spark):
     ]
 
 
+def test_strip_removes_the_whole_whitespace_class(spark):
+    df = one_col(spark, [f"{c}a{c}b{c}{c}" for c in map(chr, range(1, 0x3010))])
+    rows = df.select("v", strip("v").alias("s"), F.col("v").rlike(f"^{WHITESPACE_CLASS}").alias("space")).collect()
+    assert {r.v[0] for r in rows if r.space} == set(WHITESPACE)
+    assert all(r.s == (r.v.strip(r.v[0]) if r.space else r.v) for r in rows)
+
+
 def test_scores_and_best_of(spark):
     scores = one_col(spark, ["2", '"2"', "2.7", '"-1"', "true", '"2.7"', '" 2"', '"+2"', '"W"', "null", '"--1"', "-2.7", "false", None])
     got = [r[0] for r in scores.select(O.score_value(O.parse_json("v"))).collect()]
