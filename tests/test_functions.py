@@ -11,7 +11,7 @@ from arenaloom.functions.dates import parse_day, parse_instant
 from arenaloom.functions.keys import natural_key_id
 from arenaloom.functions.text import WHITESPACE, WHITESPACE_CLASS, clean_name, strip
 from arenaloom.operators.normalize import prize_value, squad_team_name, weight_expr
-from arenaloom.operators.resolve import name_candidates
+from arenaloom.operators.resolve import name_candidates, opponent_columns
 
 
 def one_col(spark, values, dtype="string"):
@@ -88,6 +88,12 @@ def test_strip_removes_the_whole_whitespace_class(spark):
     assert all(r.s == (r.v.strip(r.v[0]) if r.space else r.v) for r in rows)
 
 
+def test_each_opponent_is_read_from_the_list_once(spark):
+    df = spark.createDataFrame([('[{"name": "A"}, {"name": "B"}]', "3")], "match2opponents string, bestof string")
+    plan = opponent_columns(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0]") == plan.count("$[1]") == 1
+
+
 def test_scores_and_best_of(spark):
     scores = one_col(spark, ["2", '"2"', "2.7", '"-1"', "true", '"2.7"', '" 2"', '"+2"', '"W"', "null", '"--1"', "-2.7", "false", None])
     got = [r[0] for r in scores.select(O.score_value(O.parse_json("v"))).collect()]
