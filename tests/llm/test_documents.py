@@ -118,6 +118,14 @@ def test_packing_places_every_token_once(docs, rows, none):
     assert packing.pack(none, path, end_id=1).count() == 0
 
 
+@pytest.mark.parametrize("largest", [0, 7, 50_000, 2**32 - 1])
+def test_token_uses_are_counted_for_ids_of_any_size(largest):
+    ids = np.array([largest, 0, largest, 3 % (largest + 1), 0], np.uint32)
+    bounds = np.array([0, 3, 3, 5])
+    want = [(doc, *use) for doc in range(3) for use in sorted(Counter(ids[bounds[doc] : bounds[doc + 1]].tolist()).items())]
+    assert list(zip(*(x.tolist() for x in packing.token_uses(ids, bounds)), strict=True)) == want
+
+
 def test_packing_joins_likes_from_all_partitions(spark):
     rng = np.random.default_rng(3)  # made-up topics: the first half of the documents has one of each, the second the other
     topics = [["".join(rng.choice(list("bcdfgklmnprst"), 6)) for _ in range(12)] for _ in range(40)]
